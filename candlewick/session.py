@@ -39,8 +39,10 @@ def build_session(master: str | None = None, app_name: str = "candlewick", **con
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    It must be set on the session; it is where lineage is cut and where
-    streaming checkpoints and job tables go when no tables folder is named.
+    It is where lineage is cut and where streaming checkpoints and job tables
+    go when no tables folder is named.  When the session names none, a
+    ``_checkpoints`` folder in the session's warehouse (shared storage on a
+    cluster) is set once and used from then on.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,9 +50,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running jobs"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        conf_dir = warehouse.rstrip("/") + "/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", conf_dir)
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir() or conf_dir
 

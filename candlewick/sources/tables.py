@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.session import checkpoint_dir
+
 
 def read_input(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Scan a stored table with a declared schema (no inference)."""
@@ -18,17 +20,26 @@ def write_table(
     partition_by: Sequence[str] = (),
     dynamic: bool = False,
 ) -> DataFrame:
-    """Write ``df`` as Parquet and return a scan of what was written.
+    """Write ``df`` as Parquet and return a DataFrame of exactly what was written.
 
     With ``dynamic`` the overwrite replaces only the partitions present in
     ``df``, so rerunning a screen for one day leaves every other day alone.
-    Returning the scan cuts the lineage at the written table.
+    An unpartitioned table is returned as a scan of its folder.  A
+    partitioned one is first checkpointed to the shared checkpoint folder and
+    written from there; the checkpoint is returned, which cuts the lineage
+    without listing every day folder of the table again.
     """
     spark = df.sparkSession
+    if partition_by:
+        checkpoint_dir(spark)
+        # One writer per partition value, so each day folder gets one file.
+        df = df.repartition(*partition_by).checkpoint()
     writer = df.write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+    if partition_by:
+        return df
+    return spark.read.schema(df.schema).parquet(path)
