@@ -97,7 +97,7 @@ def equity_bars_merge(spark: SparkSession, root: str, cutoff="2025-01-01 00:00:0
     raw = raw_equity_bars(spark, root)
     cut = F.lit(cutoff).cast("timestamp")
     store = BarStore(spark, table_path(spark, "equity_bars_store"))
-    store.replace(*equity.split_current(raw.where(F.col("fetched_at") < cut)))
+    store.replace_bars(*equity.split_current(raw.where(F.col("fetched_at") < cut)))
     batch = raw.where(F.col("fetched_at") >= cut)
     store.merge(batch)
     store.merge(batch)
@@ -499,3 +499,65 @@ def universe_rsi_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def signal_forward_returns(spark: SparkSession, root: str) -> DataFrame:
     return research.signal_forward_returns(clean_equity_bars(spark, root))
+
+
+# ---------------------------------------------------------------- streams
+
+def _work(spark: SparkSession, name: str, work: str | None) -> str:
+    from candlewick.session import run_folder
+
+    return work.rstrip("/") if work else run_folder(spark, name)
+
+
+def equity_bars_stream_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream the raw bars into the stored bar table with upserts; returns the valid bars.
+
+    ``work`` holds the table and the stream checkpoint; rerunning with the same
+    folder resumes after the last committed micro-batch.
+    """
+    from candlewick.streaming.loaders import stream_equity_bars
+
+    folder = _work(spark, "equity_bars_stream", work)
+    store = stream_equity_bars(spark, input_path(root, "equity_bars"), f"{folder}/bars", f"{folder}/checkpoint")
+    return store.bars()
+
+
+def stream_pair_history_decode(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream stored history responses into the crypto bar table with upserts."""
+    from candlewick.streaming.loaders import stream_pair_history
+
+    folder = _work(spark, "pair_history_stream", work)
+    store = stream_pair_history(
+        spark, input_path(root, "pair_history"), f"{folder}/bars", f"{folder}/quarantine", f"{folder}/checkpoint"
+    )
+    return store.rows().drop("fetched_at")
+
+
+def stream_tick_bars(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """One-minute bars from the trade stream, late trades diverted; open bars flushed at the end."""
+    from candlewick.streaming.ticks import drain_open_bars, stream_minute_bars
+
+    folder = _work(spark, "tick_bars_stream", work)
+    source = input_path(root, "trade_ticks")
+    stream_minute_bars(spark, source, f"{folder}/bars", f"{folder}/late", f"{folder}/checkpoint")
+    return drain_open_bars(spark, trade_ticks(spark, root), f"{folder}/bars")
+
+
+def stream_latest_quotes(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from candlewick.streaming.ticks import stream_latest_prices
+
+    folder = _work(spark, "latest_quotes_stream", work)
+    stream_latest_prices(spark, input_path(root, "trade_ticks"), f"{folder}/latest", f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/latest")
+
+
+def incremental_screen(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The streaming equity screen; returns every signal appended so far."""
+    from candlewick.streaming.screen import read_signals, stream_incremental_screen
+
+    folder = _work(spark, "incremental_screen", work)
+    stream_incremental_screen(
+        spark, input_path(root, "equity_bars"), equity_universe(spark, root), f"{folder}/state",
+        f"{folder}/signals", f"{folder}/checkpoint",
+    )
+    return read_signals(spark, f"{folder}/signals")

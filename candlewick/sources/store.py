@@ -1,60 +1,137 @@
-"""The stored bar table, upserted by symbol and day.
-
-Valid bars and quarantined versions are kept in one Parquet table with a
-``reason`` column (NULL for a valid bar), partitioned by a hash bucket of the
-symbol.  A merge reads only the buckets the batch touches, picks the winning
-version per (symbol, ts), checkpoints the result to cut its lineage from the
-files it read, and rewrites just those buckets with a dynamic overwrite.  A
-touched bucket always keeps at least the batch's own keys, so no stale bucket
-survives, and merging the same batch again picks the same winners.
+"""Stored tables upserted by key: the bar table and the crypto bar table.
+
+A table is Parquet partitioned by a hash bucket of one key column.  A merge
+reads only the buckets its batch touches, keeps the winning row per key,
+checkpoints the result to cut its lineage from the files it read, and
+rewrites just those buckets with a dynamic overwrite.  A touched bucket keeps
+at least the batch's own keys, so no stale bucket survives, and merging the
+same batch again picks the same winners: merges are idempotent.
+
+The equity bar table keeps valid bars and quarantined versions together,
+with a ``reason`` column (NULL for a valid bar), so a bar replaced by an
+invalid version moves to the quarantine in the same rewrite.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick import schemas
 from candlewick.session import checkpoint_dir
 from candlewick.sources import equity
 
 BUCKETS = 64
-COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "adj_close", "volume", "fetched_at", "reason"]
-
 
-def bucket_of(symbol: str = "symbol") -> F.Column:
-    return F.pmod(F.xxhash64(symbol), F.lit(BUCKETS)).cast("int")
 
+class UpsertTable:
+    """A keyed table where the row with the greatest ``winner`` value per key is kept."""
 
-class BarStore:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: str,
+        winner: Callable[[], F.Column],
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+        bucket_by: str = "symbol",
+    ):
         self.spark = spark
         self.path = path
+        self.key = list(key)
+        self.schema = schema
+        self.columns = [part.strip().split(" ")[0] for part in schema.split(",")]
+        self.winner = winner
+        self.finish = finish or (lambda df: df)
+        self.bucket_by = bucket_by
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(BUCKETS)).cast("int")
 
-    def _write(self, versions: DataFrame, dynamic: bool) -> None:
-        writer = versions.select(*COLUMNS, bucket_of().alias("bucket")).write.mode("overwrite")
+    def _write(self, rows: DataFrame, dynamic: bool) -> None:
+        writer = rows.select(*self.columns, self._bucket().alias("bucket")).write.mode("overwrite")
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("bucket").parquet(self.path)
 
-    def versions(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*COLUMNS)
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, bucket int").parquet(self.path)
 
-    def bars(self) -> DataFrame:
-        return self.versions().where(F.col("reason").isNull()).drop("reason")
+    def rows(self) -> DataFrame:
+        return self._stored().select(*self.columns)
 
-    def quarantine(self) -> DataFrame:
-        return self.versions().where(F.col("reason").isNotNull())
+    def create(self) -> None:
+        """An empty table."""
+        self.replace(self.spark.createDataFrame([], self.schema))
 
-    def replace(self, bars: DataFrame, quarantine: DataFrame) -> None:
-        """Overwrite the whole table with clean bars and quarantined versions."""
-        both = bars.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantine.select(*COLUMNS))
-        self._write(both, dynamic=False)
+    def replace(self, rows: DataFrame) -> None:
+        """Overwrite the whole table."""
+        self._write(rows.select(*self.columns), dynamic=False)
+
+    def winners(self, candidates: DataFrame) -> DataFrame:
+        values = [c for c in candidates.columns if c not in self.key]
+        best = F.max_by(F.struct(*values), self.winner()).alias("_v")
+        return self.finish(candidates.groupBy(*self.key).agg(best).select(*self.key, "_v.*"))
 
     def merge(self, batch: DataFrame) -> None:
-        """Upsert raw fetched versions: newer fetches replace stored ones, invalid ones are quarantined."""
+        """Upsert ``batch`` (rows with the table's columns before ``finish``)."""
         checkpoint_dir(self.spark)
-        touched = batch.select(bucket_of().alias("bucket")).distinct()
-        stored = self.spark.read.parquet(self.path).join(F.broadcast(touched), "bucket", "left_semi")
-        candidates = stored.select(*COLUMNS[:-1]).unionByName(batch.select(*COLUMNS[:-1]))
-        merged = equity.validate(equity.current_versions(candidates)).select(*COLUMNS).checkpoint()
+        raw_cols = [c for c in batch.columns]
+        touched = batch.select(self._bucket().alias("bucket")).distinct()
+        stored = self._stored().join(F.broadcast(touched), "bucket", "left_semi")
+        candidates = stored.select(*raw_cols).unionByName(batch.select(*raw_cols))
+        merged = self.winners(candidates).select(*self.columns).checkpoint()
         self._write(merged, dynamic=True)
+
+
+BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "adj_close", "volume", "fetched_at"]
+
+
+class BarStore(UpsertTable):
+    """Equity bars by (symbol, ts): the latest fetch wins, invalid winners are quarantined."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(
+            spark,
+            path,
+            key=["symbol", "ts"],
+            schema=schemas.EQUITY_BARS + ", reason string",
+            winner=lambda: F.col("fetched_at"),
+            finish=lambda df: equity.validate(equity.clean_values(df)),
+        )
+
+    def replace_bars(self, bars: DataFrame, quarantine: DataFrame) -> None:
+        both = bars.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantine.select(*self.columns))
+        self.replace(both)
+
+    def merge(self, batch: DataFrame) -> None:
+        super().merge(batch.select(*BAR_COLUMNS))
+
+    def bars(self) -> DataFrame:
+        return self.rows().where(F.col("reason").isNull()).drop("reason")
+
+    def quarantine(self) -> DataFrame:
+        return self.rows().where(F.col("reason").isNotNull())
+
+
+CRYPTO_BAR_SCHEMA = (
+    "symbol string, currency string, exchange string, ts timestamp, open double, high double, low double, "
+    "close double, volume_from double, volume_to double, fetch_id bigint, fetched_at timestamp"
+)
+
+
+class CryptoBarStore(UpsertTable):
+    """Crypto bars by market and ts: the greatest (fetched_at, fetch_id) wins."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(
+            spark,
+            path,
+            key=["symbol", "currency", "exchange", "ts"],
+            schema=CRYPTO_BAR_SCHEMA,
+            winner=lambda: F.struct("fetched_at", "fetch_id"),
+        )
+
