@@ -9,9 +9,7 @@ of what they wrote.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick import schemas
@@ -20,9 +18,13 @@ from candlewick.operators import rules
 from candlewick.operators.resample import rebucket_days, weekly_bars
 from candlewick.plans import alerts, audits, crypto, research, screens
 from candlewick.plans import equity as eqp
-from candlewick.session import input_path, table_path
+from candlewick.session import input_path, run_folder, table_path
 from candlewick.sources import equity, pairs, quotes, ticks, watchlist
+from candlewick.sources.store import BarStore
 from candlewick.sources.tables import read_input, write_table
+from candlewick.streaming.loaders import stream_equity_bars, stream_pair_history
+from candlewick.streaming.screen import read_signals, stream_incremental_screen
+from candlewick.streaming.ticks import drain_open_bars, stream_latest_prices, stream_minute_bars
 
 SCREEN_PARTITIONS = ("screen", "as_of")
 
@@ -92,8 +94,6 @@ def equity_bars_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def equity_bars_merge(spark: SparkSession, root: str, cutoff="2025-01-01 00:00:00") -> DataFrame:
     """Build the stored table from rows fetched before ``cutoff``, then upsert the rest twice."""
-    from candlewick.sources.store import BarStore
-
     raw = raw_equity_bars(spark, root)
     cut = F.lit(cutoff).cast("timestamp")
     store = BarStore(spark, table_path(spark, "equity_bars_store"))
@@ -188,8 +188,6 @@ def rsi_oversold_bars(spark: SparkSession, root: str, threshold: float = 30.0) -
 
 
 def ema_cross_up_bars(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import Window
-
     df = _daily_rule_frame(spark, root)
     w = Window.partitionBy("symbol").orderBy("ts")
     hit = (F.col("bar_no") >= rules.MIN_BARS) & rules.ema_cross_up(w)
@@ -204,8 +202,6 @@ def near_ema_bars(spark: SparkSession, root: str, span: int = 50, lo: float = 0.
 
 
 def support_forming_bars(spark: SparkSession, root: str, mode: str = "default") -> DataFrame:
-    from pyspark.sql import Window
-
     df = _daily_rule_frame(spark, root)
     w = Window.partitionBy("symbol").orderBy("ts")
     hit = (F.col("bar_no") >= rules.MIN_BARS) & rules.support_forming(w, mode)
@@ -217,8 +213,6 @@ def ema_200_support_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rsi_recovery_bars(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import Window
-
     df = _daily_rule_frame(spark, root)
     w = Window.partitionBy("symbol").orderBy("ts")
     hit = (F.col("bar_no") >= rules.MIN_BARS) & rules.rsi_recovery(w)
@@ -504,8 +498,6 @@ def signal_forward_returns(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def _work(spark: SparkSession, name: str, work: str | None) -> str:
-    from candlewick.session import run_folder
-
     return work.rstrip("/") if work else run_folder(spark, name)
 
 
@@ -515,8 +507,6 @@ def equity_bars_stream_ingest(spark: SparkSession, root: str, work: str | None =
     ``work`` holds the table and the stream checkpoint; rerunning with the same
     folder resumes after the last committed micro-batch.
     """
-    from candlewick.streaming.loaders import stream_equity_bars
-
     folder = _work(spark, "equity_bars_stream", work)
     store = stream_equity_bars(spark, input_path(root, "equity_bars"), f"{folder}/bars", f"{folder}/checkpoint")
     return store.bars()
@@ -524,8 +514,6 @@ def equity_bars_stream_ingest(spark: SparkSession, root: str, work: str | None =
 
 def stream_pair_history_decode(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream stored history responses into the crypto bar table with upserts."""
-    from candlewick.streaming.loaders import stream_pair_history
-
     folder = _work(spark, "pair_history_stream", work)
     store = stream_pair_history(
         spark, input_path(root, "pair_history"), f"{folder}/bars", f"{folder}/quarantine", f"{folder}/checkpoint"
@@ -535,8 +523,6 @@ def stream_pair_history_decode(spark: SparkSession, root: str, work: str | None
 
 def stream_tick_bars(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """One-minute bars from the trade stream, late trades diverted; open bars flushed at the end."""
-    from candlewick.streaming.ticks import drain_open_bars, stream_minute_bars
-
     folder = _work(spark, "tick_bars_stream", work)
     source = input_path(root, "trade_ticks")
     stream_minute_bars(spark, source, f"{folder}/bars", f"{folder}/late", f"{folder}/checkpoint")
@@ -544,8 +530,6 @@ def stream_tick_bars(spark: SparkSession, root: str, work: str | None = None) ->
 
 
 def stream_latest_quotes(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    from candlewick.streaming.ticks import stream_latest_prices
-
     folder = _work(spark, "latest_quotes_stream", work)
     stream_latest_prices(spark, input_path(root, "trade_ticks"), f"{folder}/latest", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/latest")
@@ -553,8 +537,6 @@ def stream_latest_quotes(spark: SparkSession, root: str, work: str | None = None
 
 def incremental_screen(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The streaming equity screen; returns every signal appended so far."""
-    from candlewick.streaming.screen import read_signals, stream_incremental_screen
-
     folder = _work(spark, "incremental_screen", work)
     stream_incremental_screen(
         spark, input_path(root, "equity_bars"), equity_universe(spark, root), f"{folder}/state",

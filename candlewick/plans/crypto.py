@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import indicators as ind
 from candlewick.operators import rules
-from candlewick.operators.recurrence import linear_recurrences
+from candlewick.operators.recurrence import Recurrence, linear_recurrences
 from candlewick.plans import equity as eqp
 
 MARKET = ["symbol", "currency", "exchange"]
@@ -57,8 +57,6 @@ def capped_flags(bars: DataFrame, keys: Sequence[str] = ("symbol",), cap: int =
     df = df.withColumn("_m", F.count("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     b = 1.0 - 1.0 / eqp.RSI_N
     d = F.col("_chg")
-    from candlewick.operators.recurrence import Recurrence
-
     recs = [
         ind.ema_recurrence("price", 50, pre, "e50", log_decay="_L50"),
         ind.ema_recurrence("price", 200, pre, "e200", log_decay="_L200"),

@@ -2,9 +2,12 @@
 
 import datetime as dt
 
-from helpers import bars_frame, trading_days
+from helpers import BAR_SCHEMA, bars_frame
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from candlewick.operators import rules
+from candlewick.operators.resample import weekly_bars
 from candlewick.plans import equity as eqp
 
 KEYS = ["symbol"]
@@ -41,8 +44,6 @@ def test_zero_price_is_no_band_match(spark):
 
 
 def test_cross_looks_four_bars_back(spark):
-    from pyspark.sql import functions as F
-
     def cross_on(pattern):
         bars = bars_frame(spark, [100.0] * len(pattern))
         df = rules.with_bar_no(bars.select("symbol", "ts", F.col("adj_close").alias("price")), KEYS)
@@ -61,20 +62,14 @@ def test_cross_looks_four_bars_back(spark):
 
 
 def test_band_is_ema_over_price(spark):
-    from pyspark.sql import functions as F
-
     df = spark.createDataFrame([("A", 1, 100.0, 98.0), ("B", 1, 98.0, 100.0)], "symbol string, t int, price double, ema_50 double")
     got = {r["symbol"]: r["m"] for r in df.select("symbol", rules.near_ema("ema_50", 0.98, 1.02).alias("m")).collect()}
     assert got == {"A": True, "B": False}
-    assert F is not None
 
 
 def test_support_default_and_trailing_modes_differ(spark):
     # A long rise, then 5 bars below the EMA, then 9 back above it.
     prices = [100.0 + i for i in range(250)] + [200.0] * 5 + [400.0] * 9
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
     bars = bars_frame(spark, prices)
     daily = rules.with_bar_no(eqp.daily_indicators(bars, sma_spans=(), ema_spans=(200,)), KEYS)
     w = Window.partitionBy("symbol").orderBy("ts")
@@ -82,7 +77,6 @@ def test_support_default_and_trailing_modes_differ(spark):
         {"d": rules.support_forming(w, "default"), "tr": rules.support_forming(w, "trailing")}
     ).orderBy("ts").collect()
     assert out[-1]["d"] is True and out[-1]["tr"] is False
-    assert F is not None
 
 
 def test_weekly_zero_branch_and_null_d(spark):
@@ -94,9 +88,6 @@ def test_weekly_zero_branch_and_null_d(spark):
 
 
 def test_week_labels_monday_to_sunday(spark):
-    from candlewick.operators.resample import weekly_bars
-    from helpers import BAR_SCHEMA
-
     f = dt.datetime(2030, 1, 1)
     days = [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 7, 15), dt.datetime(2024, 1, 8), dt.datetime(2024, 1, 22)]
     rows = [("A", d, 1.0, 2.0, 0.5, 1.5, 1.5, 10.0, f) for d in days]
@@ -105,4 +96,3 @@ def test_week_labels_monday_to_sunday(spark):
         ("2024-01-07", 2), ("2024-01-14", 1), ("2024-01-21", 0), ("2024-01-28", 1)
     ]
     assert weeks[2]["adj_close"] is None
-    assert trading_days(1)

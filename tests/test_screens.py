@@ -3,7 +3,6 @@
 import datetime as dt
 
 import numpy as np
-import pandas as pd
 import pandas_model as pm
 import pytest
 from helpers import to_naive
@@ -156,4 +155,3 @@ def test_jobs_run_on_odd_tables(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     df = getattr(jobs, name)(spark, odd)
     assert df.count() >= 0
-    assert pd is not None
