@@ -69,53 +69,64 @@ def stream_incremental_screen(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         cleaned = equity.validate(equity.clean_values(batch.join(listed, "symbol", "left_semi")))
-        prior_keys = _prior(spark, keys_path, "symbol string, ts timestamp, batch_id long", batch_id)
-        prior_bars = _prior(spark, bars_path, _bars_schema(), batch_id)
+        cleaned = cleaned.withColumn("bucket", symbol_bucket()).persist()
+        # At most BUCKETS small integers: the state partitions this batch can touch.
+        buckets = [r["bucket"] for r in cleaned.select("bucket").distinct().collect()]
+        prior_keys = _prior(spark, keys_path, KEY_SCHEMA, batch_id, buckets)
+        prior_bars = _prior(spark, bars_path, BARS_SCHEMA, batch_id, buckets)
         prior_last = prior_bars.groupBy("symbol").agg(F.max("ts").alias("_last_ts"))
         decided = accept(cleaned, prior_keys, prior_last).persist()
-        _write_batch(decided.where("first_arrival").select("symbol", "ts"), keys_path, batch_id)
-        new_bars = decided.where("accepted").select(*BAR_COLUMNS)
-        _write_batch(new_bars, bars_path, batch_id)
+        _write_batch(decided.where("first_arrival").select("symbol", "ts", "bucket"), keys_path, batch_id)
+        _write_batch(decided.where("accepted").select(*BAR_COLUMNS, "bucket"), bars_path, batch_id)
+        new_bars = _prior(spark, bars_path, BARS_SCHEMA, batch_id + 1, buckets).where(F.col("batch_id") == batch_id)
         touched = new_bars.select("symbol").distinct()
-        history = (
-            prior_bars.join(touched, "symbol", "left_semi").select(*BAR_COLUMNS)
-            .unionByName(_prior(spark, bars_path, _bars_schema(), batch_id + 1).where(F.col("batch_id") == batch_id)
-                         .select(*BAR_COLUMNS))
+        history = prior_bars.join(touched, "symbol", "left_semi").select(*BAR_COLUMNS).unionByName(
+            new_bars.select(*BAR_COLUMNS)
         )
         flagged = eqp.flagged_bars(history, rules.EQUITY)
         fresh = flagged.join(new_bars.select("symbol", "ts"), ["symbol", "ts"], "left_semi")
         signals = rules.matches(fresh, ["symbol", "ts"], rules.EQUITY).select(
-            F.lit("equity").alias("screen"), "rule", "symbol", "ts"
+            F.lit("equity").alias("screen"), "rule", "symbol", "ts", symbol_bucket().alias("bucket")
         )
         _write_batch(signals, signals_path, batch_id)
         decided.unpersist()
+        cleaned.unpersist()
 
     run_available(stream.writeStream.foreachBatch(step), checkpoint, "incremental_screen")
 
 
-def _bars_schema() -> str:
-    return schemas.EQUITY_BARS + ", batch_id long"
+BUCKETS = 64
+KEY_SCHEMA = "symbol string, ts timestamp, bucket int, batch_id long"
+BARS_SCHEMA = schemas.EQUITY_BARS + ", bucket int, batch_id long"
 
 
-def _prior(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """State written by micro-batches before ``batch_id`` (empty before the first)."""
+def symbol_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(BUCKETS)).cast("int")
+
+
+def _prior(spark: SparkSession, path: str, schema: str, batch_id: int, buckets: list[int]) -> DataFrame:
+    """State of the given buckets written by micro-batches before ``batch_id``.
+
+    State is partitioned by (bucket, batch_id), so both filters prune folders.
+    """
     try:
         stored = spark.read.schema(schema).parquet(path)
     except Exception:
         return spark.createDataFrame([], schema)
-    return stored.where(F.col("batch_id") < batch_id)
+    return stored.where(F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id))
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows; a replay of the batch overwrites only its own folders."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("bucket", "batch_id")
         .parquet(path)
     )
 
 
 def read_signals(spark: SparkSession, signals_path: str) -> DataFrame:
-    schema = "screen string, rule string, symbol string, ts timestamp, batch_id long"
+    schema = "screen string, rule string, symbol string, ts timestamp, bucket int, batch_id long"
     return spark.read.schema(schema).parquet(signals_path).select("screen", "rule", "symbol", "ts")
