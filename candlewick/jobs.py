@@ -314,6 +314,12 @@ def equity_rejected_symbols(spark: SparkSession, root: str, as_of=None) -> DataF
     return out.select("screen", "as_of", "symbol", "reason", "n_bars")
 
 
+def screen_board(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Every watchlist symbol's latest bar with each equity rule's flag and the values behind it."""
+    as_of = _equity_as_of(spark, root, as_of)
+    return screens.screen_board(clean_equity_bars(spark, root), equity_universe(spark, root), as_of)
+
+
 def run_crypto_screen(spark: SparkSession, root: str, as_of=None) -> dict:
     history = pair_history(spark, root)
     bars = pairs.crypto_bars(history).persist()

@@ -170,3 +170,28 @@ def hourly_crypto_screen(hour_bars: DataFrame, universe: DataFrame, as_of, cap:
         "symbol",
         "ts",
     )
+
+
+def screen_board(bars: DataFrame, universe: DataFrame, as_of, start: str = eqp.HISTORY_START) -> DataFrame:
+    """Each listed symbol's latest bar up to as_of with every equity rule's flag and the values behind it.
+
+    The screen publishes only matches; the board shows why a symbol did or did
+    not alert: its price, EMAs, RSI, weekly K and D, bar count and each flag.
+    """
+    as_of = _as_date(as_of)
+    hist = eqp.history(bars, as_of, start).join(universe.select("symbol"), "symbol", "left_semi")
+    latest = eqp.latest_rows(eqp.flagged_bars(hist, rules.EQUITY))
+    return latest.join(universe, "symbol").select(
+        F.lit(as_of).cast("date").alias("as_of"),
+        "symbol",
+        "position",
+        "ts",
+        "bar_no",
+        "price",
+        "ema_50",
+        "ema_200",
+        "rsi",
+        F.col("week_k").alias("weekly_k"),
+        F.col("week_d").alias("weekly_d"),
+        *rules.EQUITY.rules,
+    )

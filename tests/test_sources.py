@@ -162,3 +162,12 @@ def test_trades_deduplicated_zero_prints_dropped(spark):
     ]
     last = ticks.latest_trades(tt.where("price > 0")).collect()
     assert [(r["tick_id"], r["price"]) for r in last] == [(5, 9.0)]
+
+
+def test_universe_from_a_plain_text_file(spark, tmp_path):
+    # A made-up watchlist file: odd spacing, a blank line, a repeat and a non-ASCII name.
+    text = "AAA  Alpha Inc\tTech\n\nB.C Beta Corp\n  DDD Łódź Works\nAAA Alpha again\n"
+    path = tmp_path / "list.txt"
+    path.write_text(text, encoding="utf-8")
+    got = watchlist.universe_from_text(spark.read.text(str(path))).orderBy("position").collect()
+    assert [r["symbol"] for r in got] == ["AAA", "B.C", "DDD"]
