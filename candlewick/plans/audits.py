@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from candlewick.functions import nan_to_null, ratio
 from candlewick.sources import equity
 
-MAX_BROADCAST_DAYS = 400_000
 
 
 def _versions_per_day(raw: DataFrame) -> DataFrame:
@@ -72,8 +71,9 @@ def missing_bar_days(raw: DataFrame) -> DataFrame:
     """Market days strictly inside a symbol's first..last bar on which it has no bar.
 
     Gaps between a symbol's consecutive present days are expanded to dates and
-    kept where the market traded (a semi-join on the calendar of present days,
-    which has one row per day and is broadcast).
+    kept where the market traded: a semi-join on the calendar of present days,
+    one row per day, which adaptive execution broadcasts once its shuffle has
+    measured it as small.
     """
     present = present_days(raw)
     calendar = present.select("day").distinct()
@@ -82,7 +82,7 @@ def missing_bar_days(raw: DataFrame) -> DataFrame:
     missing = gaps.select(
         "symbol", F.explode(F.sequence(F.date_add("day", 1), F.date_sub("_next", 1))).alias("day")
     )
-    return missing.join(F.broadcast(calendar), "day", "left_semi").select("symbol", "day")
+    return missing.join(calendar, "day", "left_semi").select("symbol", "day")
 
 
 def stale_symbols(bars: DataFrame, universe: DataFrame, as_of: dt.date, max_age_days: int = 7) -> DataFrame:
