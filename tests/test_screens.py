@@ -163,3 +163,29 @@ def test_screen_board_agrees_with_the_screen(spark, mid_root):
     flagged = {(rule, r["symbol"]) for r in board for rule in rules.EQUITY.rules if r[rule]}
     assert flagged == signals
     assert len({r["symbol"] for r in board}) == len(board)
+
+
+def test_hourly_crypto_screen_matches_pandas(spark, mid_root):
+    got = {(r["rule"], r["symbol"]) for r in jobs.hourly_crypto_screen(spark, mid_root).collect()}
+    coins = {r["symbol"] for r in jobs.equity_universe(spark, mid_root, "crypto").collect()}
+    t = jobs.trade_ticks(spark, mid_root).toPandas()
+    t = t[(t.exchange == "Kestrelex") & (t.currency == "USD") & (t.price > 0) & t.symbol.isin(coins)]
+    t = t.drop_duplicates("tick_id")
+    t["hour"] = to_naive(t["ts"]).dt.floor("h")
+    t = t.sort_values(["ts", "tick_id"])
+    want = set()
+    for sym, g in t.groupby("symbol"):
+        close = g.groupby("hour")["price"].last().sort_index().iloc[-1000:].reset_index(drop=True)
+        if len(close) < 5:
+            continue
+        e50, e200, r = pm.ema(close, 50), pm.ema(close, 200), pm.rsi(close, 14)
+        p = close
+        if r.iloc[-1] <= 30:
+            want.add(("RSI", sym))
+        if e200.iloc[-5] > p.iloc[-5] and e200.iloc[-1] < p.iloc[-1]:
+            want.add(("EMA_200", sym))
+        if p.iloc[-1] != 0 and 0.97 <= e50.iloc[-1] / p.iloc[-1] <= 1.03:
+            want.add(("EMA_50", sym))
+        if p.iloc[-1] != 0 and 0.97 <= e200.iloc[-1] / p.iloc[-1] <= 1.03:
+            want.add(("EMA_200_vicinity", sym))
+    assert got == want
