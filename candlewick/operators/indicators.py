@@ -148,8 +148,8 @@ def rsi_sums(df: DataFrame, keys: Sequence[str], order: str, value: str, n: int
     """
     b = 1.0 - 1.0 / n
     chg, m, g, loss = f"{prefix}_chg", f"{prefix}_m", f"{prefix}_g", f"{prefix}_l"
-    out = df.withColumn(chg, F.col(value) - F.lag(value).over(_series(keys, order)))
-    out = out.withColumn(m, F.count(chg).over(_running(keys, order)))
+    change = F.col(value) - F.lag(value).over(_series(keys, order))
+    out = df.withColumn(chg, change).withColumn(m, F.count(chg).over(_running(keys, order)))
     d = F.col(chg)
     return linear_recurrence(
         out,

@@ -99,13 +99,16 @@ def weekly_as_of_bar(daily: DataFrame, keys: Sequence[str] = KEYS, close: str =
     out = daily.withColumn("week_end", week_end("ts"))
     out = out.withColumn("_wk", F.floor(F.datediff("week_end", F.lit("1970-01-04").cast("date")) / 7).cast("long"))
     nxt = F.lead("_wk").over(series)
-    out = out.withColumn("_final", nxt.isNull() | (nxt != F.col("_wk")))
-    out = out.withColumn("_wclose", F.last(close, ignorenulls=True).over(in_week))
+    out = out.withColumns(
+        {
+            "_final": nxt.isNull() | (nxt != F.col("_wk")),
+            "_wclose": F.last(close, ignorenulls=True).over(in_week),
+        }
+    )
     out = out.withColumn(
         "_pclose", F.last(F.when(F.col("_final"), F.col("_wclose")), ignorenulls=True).over(finished(-1))
     )
-    change = F.col("_wclose") - F.col("_pclose")
-    out = out.withColumn("_wchg", change)
+    out = out.withColumn("_wchg", F.col("_wclose") - F.col("_pclose"))
     step = F.col("_final") & F.col("_wchg").isNotNull()
     out = linear_recurrence(
         out,
