@@ -21,7 +21,7 @@ from candlewick.plans import equity as eqp
 from candlewick.session import input_path, run_folder, table_path
 from candlewick.sources import equity, pairs, quotes, ticks, watchlist
 from candlewick.sources.store import BarStore
-from candlewick.sources.tables import read_input, write_table
+from candlewick.sources.tables import read_input, spread, write_table
 from candlewick.streaming.loaders import stream_equity_bars, stream_pair_history
 from candlewick.streaming.screen import read_signals, stream_incremental_screen
 from candlewick.streaming.ticks import drain_open_bars, stream_latest_prices, stream_minute_bars
@@ -40,7 +40,8 @@ def watchlist_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_history(spark: SparkSession, root: str) -> DataFrame:
-    return read_input(spark, input_path(root, "pair_history"), schemas.PAIR_HISTORY)
+    """Stored history responses, spread over the cluster: decoding them is the costly part."""
+    return spread(read_input(spark, input_path(root, "pair_history"), schemas.PAIR_HISTORY))
 
 
 def spot_quotes(spark: SparkSession, root: str) -> DataFrame:

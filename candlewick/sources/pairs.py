@@ -1,10 +1,10 @@
 """Stored crypto history responses: decode, quarantine and merge into daily bars.
 
 A response is good when it parses as JSON, ``Response`` is ``Success`` and
-``Data.Data`` is an array.  Parsing uses ``try_parse_json`` (a VARIANT, so a
-cut-off body is NULL instead of an error) and ``try_variant_get`` with the
-declared bar schema.  Each element is a bar at its epoch second; elements with
-every number 0 are pre-listing placeholders.
+``Data.Data`` is an array.  Bodies are read with ``from_json`` against a
+declared schema (a cut-off body gives NULL fields instead of an error).  Each
+element is a bar at its epoch second; elements with every number 0 are
+pre-listing placeholders.
 """
 
 from __future__ import annotations
@@ -17,32 +17,28 @@ from candlewick import schemas
 BAR_VALUES = ["open", "high", "low", "close", "volume_from", "volume_to"]
 
 
+RESPONSE = f"struct<Response: string, Message: string, Data: struct<Data: array<{schemas.HISTORY_BAR}>>>"
+
+
 def parse_responses(history: DataFrame) -> DataFrame:
-    """Add ``reason`` (NULL for a good payload), ``message`` and the decoded ``bars`` array."""
-    doc = F.try_parse_json("payload")
+    """Add ``reason`` (NULL for a good payload), ``message`` and the decoded ``bars`` array.
+
+    ``from_json`` reads the body against the declared response schema; a
+    payload is good when ``Response`` is 'Success' and ``Data.Data`` came out
+    as an array.  Only a bad payload is parsed again with ``try_parse_json``,
+    to tell a body that is not JSON at all from a vendor error response.
+    """
+    doc = F.col("_doc")
+    good = F.coalesce(doc["Response"] == "Success", F.lit(False)) & doc["Data"]["Data"].isNotNull()
+    reason = F.when(good, F.lit(None).cast("string")).when(
+        F.try_parse_json("payload").isNull(), F.lit("unparseable")
+    ).otherwise(F.lit("error_response"))
     return (
-        history.withColumn("_doc", doc)
-        .withColumn("_status", F.try_variant_get("_doc", "$.Response", "string"))
-        .withColumn("_items", F.try_variant_get("_doc", "$.Data.Data", "array<variant>"))
-        .withColumn(
-            "reason",
-            F.when(F.col("_doc").isNull(), F.lit("unparseable")).when(
-                F.coalesce(F.col("_status") != "Success", F.lit(True)) | F.col("_items").isNull(),
-                F.lit("error_response"),
-            ),
-        )
-        .withColumn(
-            "message",
-            F.when(F.col("reason") == "error_response", F.try_variant_get("_doc", "$.Message", "string")),
-        )
-        .withColumn(
-            "bars",
-            F.when(
-                F.col("reason").isNull(),
-                F.try_variant_get("_doc", "$.Data.Data", f"array<{schemas.HISTORY_BAR}>"),
-            ),
-        )
-        .drop("_doc", "_status", "_items")
+        history.withColumn("_doc", F.from_json("payload", RESPONSE))
+        .withColumn("reason", reason)
+        .withColumn("message", F.when(F.col("reason") == "error_response", doc["Message"]))
+        .withColumn("bars", F.when(good, doc["Data"]["Data"]))
+        .drop("_doc")
     )
 
 

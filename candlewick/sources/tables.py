@@ -14,6 +14,19 @@ def read_input(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan of few splits over the cluster before CPU-heavy row work.
+
+    A large input already has at least as many splits as the cluster has
+    cores and is left alone; a small one (a single file, say) would otherwise
+    be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def write_table(
     df: DataFrame,
     path: str,
