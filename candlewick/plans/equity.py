@@ -27,14 +27,21 @@ WEEKLY_STOCH = (14, 3, 3)
 HISTORY_START = "2017-10-01"
 
 
+def day_range(start=None, end=None, column: str = "ts"):
+    """``start <= date(column) <= end`` as a half-open timestamp range the Parquet scan can push down."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(column) >= F.lit(start).cast("date").cast("timestamp"))
+    if end is not None:
+        cond = cond & (F.col(column) < F.date_add(F.lit(end).cast("date"), 1).cast("timestamp"))
+    return cond
+
+
 def history(bars: DataFrame, as_of=None, start: str | None = HISTORY_START) -> DataFrame:
     """Bars dated from ``start`` to ``as_of``; cut before any indicator is computed."""
-    day = F.to_date("ts")
-    if start is not None:
-        bars = bars.where(day >= F.lit(start).cast("date"))
-    if as_of is not None:
-        bars = bars.where(day <= F.lit(as_of).cast("date"))
-    return bars
+    if start is None and as_of is None:
+        return bars
+    return bars.where(day_range(start, as_of))
 
 
 def daily_indicators(

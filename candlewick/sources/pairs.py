@@ -106,6 +106,6 @@ def bar_revisions(history: DataFrame) -> DataFrame:
 def last_n_bars(bars: DataFrame, keys: list[str], n: int, as_of=None, order: str = "ts") -> DataFrame:
     """Keep each series' latest n bars on or before ``as_of`` (a date, or None for all)."""
     if as_of is not None:
-        bars = bars.where(F.to_date(order) <= F.lit(as_of).cast("date"))
+        bars = bars.where(F.col(order) < F.date_add(F.lit(as_of).cast("date"), 1).cast("timestamp"))
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return bars.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
