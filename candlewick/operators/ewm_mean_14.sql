@@ -22,7 +22,7 @@ WITH cur AS (
     SELECT symbol, ts, adj_close AS x, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS n FROM bars
 ), r AS (
     WITH RECURSIVE e(symbol, n, ts, num, den, seen) AS (
-        SELECT symbol, n, ts, coalesce(x, 0.0), CASE WHEN x IS NULL THEN 0.0 ELSE 1.0 END,
+        SELECT symbol, n, ts, coalesce(x, 0.0)::DOUBLE, (CASE WHEN x IS NULL THEN 0.0 ELSE 1.0 END)::DOUBLE,
             CASE WHEN x IS NULL THEN 0 ELSE 1 END
         FROM s WHERE n = 1
         UNION ALL
