@@ -65,11 +65,11 @@ def crypto_bar_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _equity_as_of(spark: SparkSession, root: str, as_of):
-    return screens._as_date(as_of) if as_of is not None else screens.latest_date(raw_equity_bars(spark, root))
+    return screens.as_date(as_of) if as_of is not None else screens.latest_date(raw_equity_bars(spark, root))
 
 
 def _crypto_as_of(crypto_bars: DataFrame, as_of):
-    return screens._as_date(as_of) if as_of is not None else screens.latest_date(crypto_bars)
+    return screens.as_date(as_of) if as_of is not None else screens.latest_date(crypto_bars)
 
 
 def _partition(df: DataFrame, screen: str, as_of) -> DataFrame:
@@ -368,7 +368,7 @@ def _equity_range(spark: SparkSession, root: str, date_from, date_to):
         span = bars.select(F.min(F.to_date("ts")).alias("a"), F.max(F.to_date("ts")).alias("b")).first()
         date_from = date_from or span["a"]
         date_to = date_to or span["b"]
-    return bars, screens._as_date(date_from), screens._as_date(date_to)
+    return bars, screens.as_date(date_from), screens.as_date(date_to)
 
 
 def screen_backfill(spark: SparkSession, root: str, date_from=None, date_to=None) -> DataFrame:

@@ -27,6 +27,8 @@ MAX_BROADCAST_DAYS = 400_000
 
 @dataclass
 class ScreenRun:
+    """The outputs of one screen run: signals, digest, rejects, the universe used and the day."""
+
     signals: DataFrame
     digest: DataFrame
     rejected: DataFrame
@@ -39,7 +41,8 @@ def latest_date(df: DataFrame, column: str = "ts") -> dt.date | None:
     return df.select(F.max(F.to_date(column)).alias("d")).first()["d"]
 
 
-def _as_date(value) -> dt.date:
+def as_date(value) -> dt.date:
+    """A date from a date, a datetime or an ISO string."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -72,7 +75,7 @@ def equity_screen(bars: DataFrame, universe: DataFrame, as_of, start: str = eqp.
     ``bars`` are clean bars; ``universe`` is (symbol, position).  Only listed
     symbols are computed (a semi-join before the windows).
     """
-    as_of = _as_date(as_of)
+    as_of = as_date(as_of)
     hist = eqp.history(bars, as_of, start).join(universe.select("symbol"), "symbol", "left_semi")
     flagged = eqp.flagged_bars(hist, rules.EQUITY)
     signals = _signals_at_latest(flagged, rules.EQUITY, as_of)
@@ -91,7 +94,7 @@ def crypto_screen(
     crypto_bars: DataFrame, universe: DataFrame, as_of, quarantine: DataFrame | None = None, cap: int = crypto.HISTORY_CAP
 ) -> ScreenRun:
     """Four crypto rules on each watched coin's latest USD index bar, on a capped history."""
-    as_of = _as_date(as_of)
+    as_of = as_date(as_of)
     hist = crypto_history(crypto_bars, universe, as_of, cap)
     flagged = crypto.flagged_bars(hist)
     signals = _signals_at_latest(flagged, rules.CRYPTO, as_of)
@@ -130,7 +133,7 @@ def equity_backfill(
     bars: DataFrame, universe: DataFrame, date_from, date_to, start: str = eqp.HISTORY_START
 ) -> DataFrame:
     """The equity screen of every trading day in [date_from, date_to], no look-ahead."""
-    date_from, date_to = _as_date(date_from), _as_date(date_to)
+    date_from, date_to = as_date(date_from), as_date(date_to)
     hist = eqp.history(bars, date_to, start)
     calendar = _calendar(hist.select(F.to_date("ts").alias("as_of")), date_from, date_to)
     listed = hist.join(universe.select("symbol"), "symbol", "left_semi")
@@ -145,7 +148,7 @@ def crypto_backfill(
     crypto_bars: DataFrame, universe: DataFrame, date_from, date_to, cap: int = crypto.HISTORY_CAP
 ) -> DataFrame:
     """The crypto screen of every day in range, each day on its own capped history."""
-    date_from, date_to = _as_date(date_from), _as_date(date_to)
+    date_from, date_to = as_date(date_from), as_date(date_to)
     usd = crypto.index_market(crypto_bars).where(F.to_date("ts") <= F.lit(date_to))
     calendar = _calendar(usd.select(F.to_date("ts").alias("as_of")), date_from, date_to)
     listed = usd.join(universe.select("symbol"), "symbol", "left_semi")
@@ -178,7 +181,7 @@ def screen_board(bars: DataFrame, universe: DataFrame, as_of, start: str = eqp.H
     The screen publishes only matches; the board shows why a symbol did or did
     not alert: its price, EMAs, RSI, weekly K and D, bar count and each flag.
     """
-    as_of = _as_date(as_of)
+    as_of = as_date(as_of)
     hist = eqp.history(bars, as_of, start).join(universe.select("symbol"), "symbol", "left_semi")
     latest = eqp.latest_rows(eqp.flagged_bars(hist, rules.EQUITY))
     return latest.join(universe, "symbol").select(
