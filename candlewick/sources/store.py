@@ -1,11 +1,13 @@
 """Stored tables upserted by key: the bar table and the crypto bar table.
 
-A table is Parquet partitioned by a hash bucket of one key column.  A merge
-reads only the buckets its batch touches, keeps the winning row per key,
-checkpoints the result to cut its lineage from the files it read, and
-rewrites just those buckets with a dynamic overwrite.  A touched bucket keeps
-at least the batch's own keys, so no stale bucket survives, and merging the
-same batch again picks the same winners: merges are idempotent.
+A table is Parquet partitioned by a hash bucket of the symbol and the year of
+``ts``; every key lives in exactly one such slice.  A merge reads only the
+slices its batch touches (a daily batch of new bars touches the current
+year's), keeps the winning row per key, checkpoints the result to cut its
+lineage from the files it read, and rewrites just those slices with a
+dynamic overwrite.  A touched slice keeps at least the batch's own keys, so
+no stale slice survives, and merging the same batch again picks the same
+winners: merges are idempotent.
 
 The equity bar table keeps valid bars and quarantined versions together,
 with a ``reason`` column (NULL for a valid bar), so a bar replaced by an
@@ -48,17 +50,20 @@ class UpsertTable:
         self.finish = finish or (lambda df: df)
         self.bucket_by = bucket_by
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(self.bucket_by), F.lit(BUCKETS)).cast("int")
+    def _slices(self) -> list[F.Column]:
+        return [
+            F.pmod(F.xxhash64(self.bucket_by), F.lit(BUCKETS)).cast("int").alias("bucket"),
+            F.year("ts").alias("year"),
+        ]
 
     def _write(self, rows: DataFrame, dynamic: bool) -> None:
-        writer = rows.select(*self.columns, self._bucket().alias("bucket")).write.mode("overwrite")
+        writer = rows.select(*self.columns, *self._slices()).write.mode("overwrite")
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("bucket").parquet(self.path)
+        writer.partitionBy("bucket", "year").parquet(self.path)
 
     def _stored(self) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, bucket int").parquet(self.path)
+        return self.spark.read.schema(f"{self.schema}, bucket int, year int").parquet(self.path)
 
     def rows(self) -> DataFrame:
         return self._stored().select(*self.columns)
@@ -79,9 +84,10 @@ class UpsertTable:
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch`` (rows with the table's columns before ``finish``)."""
         checkpoint_dir(self.spark)
-        raw_cols = [c for c in batch.columns]
-        touched = batch.select(self._bucket().alias("bucket")).distinct()
-        stored = self._stored().join(F.broadcast(touched), "bucket", "left_semi")
+        raw_cols = list(batch.columns)
+        # Distinct (bucket, year) pairs: at most BUCKETS rows per year of data, broadcast.
+        touched = batch.select(*self._slices()).distinct()
+        stored = self._stored().join(F.broadcast(touched), ["bucket", "year"], "left_semi")
         candidates = stored.select(*raw_cols).unionByName(batch.select(*raw_cols))
         merged = self.winners(candidates).select(*self.columns).checkpoint()
         self._write(merged, dynamic=True)
