@@ -15,7 +15,9 @@ def build_session(master: str | None = None, app_name: str = "candlewick", **con
 
     UTC session time, adaptive execution (runtime coalescing, skew-join
     splitting, broadcast only after a shuffle has measured the small side)
-    and Arrow for the few pandas steps.
+    and Arrow for the few pandas steps.  Coalescing keeps partitions of at
+    least 64 KB, so a small shuffle by symbol still spreads the per-series
+    windows over all cores; large shuffles are sized by the advisory size.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +26,7 @@ def build_session(master: str | None = None, app_name: str = "candlewick", **con
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
