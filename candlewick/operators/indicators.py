@@ -15,10 +15,20 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.recurrence import Recurrence, linear_recurrence, linear_recurrences
 
-# Ranges narrower than this count as flat in the stochastic oscillator.
+# Ranges narrower than this count as flat in the stochastic oscillator, and a
+# value this close to either end of its range sits on that end: differences
+# below it on a 0-100 scale are rounding noise (an unchanged price leaves the
+# RSI unchanged in exact arithmetic, but not always in the last digit).
 FLAT_RANGE = 1e-9
 
 
+def range_position(x: Column, lo: Column, hi: Column) -> Column:
+    """``100 (x - lo) / (hi - lo)``, snapped to 0 or 100 within FLAT_RANGE of an end; NULL for a flat range."""
+    span = hi - lo
+    pos = F.when(x - lo < F.lit(FLAT_RANGE), F.lit(0.0)).when(hi - x < F.lit(FLAT_RANGE), span).otherwise(x - lo)
+    return F.when(span >= F.lit(FLAT_RANGE), F.lit(100.0) * pos / span)
+
+
 def _series(keys: Sequence[str], order: str):
     return Window.partitionBy(*keys).orderBy(order)
 
@@ -196,7 +206,8 @@ def stochastic(
     """Stochastic oscillator of one column in its rolling range, smoothed to K and D.
 
     ``raw = 100 (x - lo) / (hi - lo)`` over the last ``window`` values, NULL
-    when the range is flat; K and D are full-frame means of raw and of K.
+    when the range is flat and snapped to 0 or 100 within ``FLAT_RANGE`` of
+    an end; K and D are full-frame means of raw and of K.
     """
     keep_raw = raw is not None
     raw = raw or f"_{k}_raw"
@@ -204,9 +215,7 @@ def stochastic(
     x = F.col(value)
     full = F.count(x).over(w) == window
     lo, hi = F.min(x).over(w), F.max(x).over(w)
-    out = df.withColumn(
-        raw, F.when(full & ((hi - lo) >= F.lit(FLAT_RANGE)), F.lit(100.0) * (x - lo) / (hi - lo))
-    )
+    out = df.withColumn(raw, F.when(full, range_position(x, lo, hi)))
     out = out.withColumn(k, full_frame_mean(F.col(raw), keys, order, k_window))
     out = out.withColumn(d, full_frame_mean(F.col(k), keys, order, d_window))
     return out if keep_raw else out.drop(raw)

@@ -1,4 +1,4 @@
--- Stochastic K and D (14, 3, 3) of adjusted close: range position over 14 bars (flat range under 1e-9 is NULL), smoothed twice.
+-- Stochastic K and D (14, 3, 3) of adjusted close: range position over 14 bars (flat range under 1e-9 is NULL, within 1e-9 of an end snaps to it), smoothed twice.
 WITH cur AS (
     SELECT * FROM equity_bars
     QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY fetched_at DESC) = 1
@@ -21,7 +21,10 @@ WITH cur AS (
 , st AS (
     SELECT symbol, ts,
         CASE WHEN count(adj_close) OVER w = 14 AND max(adj_close) OVER w - min(adj_close) OVER w >= 1e-9
-             THEN 100 * (adj_close - min(adj_close) OVER w) / (max(adj_close) OVER w - min(adj_close) OVER w) END AS raw
+             THEN CASE WHEN adj_close - min(adj_close) OVER w < 1e-9 THEN 0.0
+                       WHEN max(adj_close) OVER w - adj_close < 1e-9 THEN 100.0
+                       ELSE 100 * (adj_close - min(adj_close) OVER w) / (max(adj_close) OVER w - min(adj_close) OVER w) END
+        END AS raw
     FROM bars
     WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
 ), kk AS (

@@ -149,9 +149,8 @@ def weekly_as_of_bar(daily: DataFrame, keys: Sequence[str] = KEYS, close: str =
             "_rhi": F.greatest(F.max(done("weekly_rsi")).over(prev_rsi), r),
         }
     )
-    span = F.col("_rhi") - F.col("_rlo")
     full = (F.col("_rn") == window - 1) & r.isNotNull()
-    out = out.withColumn("_raw", F.when(full & (span >= F.lit(ind.FLAT_RANGE)), F.lit(100.0) * (r - F.col("_rlo")) / span))
+    out = out.withColumn("_raw", F.when(full, ind.range_position(r, F.col("_rlo"), F.col("_rhi"))))
     prev_raw = finished(-(k_window - 1))
     out = out.withColumn(
         "week_k",

@@ -59,7 +59,10 @@ FROM weeks w LEFT JOIN agg a USING (symbol, week_end)
 ), st AS (
     SELECT *,
         CASE WHEN count(rsi) OVER w = 14 AND max(rsi) OVER w - min(rsi) OVER w >= 1e-9
-             THEN 100 * (rsi - min(rsi) OVER w) / (max(rsi) OVER w - min(rsi) OVER w) END AS raw
+             THEN CASE WHEN rsi - min(rsi) OVER w < 1e-9 THEN 0.0
+                       WHEN max(rsi) OVER w - rsi < 1e-9 THEN 100.0
+                       ELSE 100 * (rsi - min(rsi) OVER w) / (max(rsi) OVER w - min(rsi) OVER w) END
+        END AS raw
     FROM rs
     WINDOW w AS (PARTITION BY symbol ORDER BY n ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
 ), kk AS (
