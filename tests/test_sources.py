@@ -19,6 +19,7 @@ def raw_bars(spark, rows):
 
 
 def test_latest_version_wins_and_nan_becomes_null(spark):
+    # Bar versions made up for the test.
     rows = [
         ("A", T0, 10.0, 11.0, 9.0, 10.5, 10.5, 100.0, F1),
         ("A", T0, 10.0, 11.0, 9.0, 10.5, 10.4, 100.0, F2),
@@ -73,6 +74,7 @@ def lines(spark, rows):
 
 
 def test_watchlist_first_token_and_first_position(spark):
+    # Watchlist lines made up for the test, with odd spacing, blanks and a repeat.
     rows = [
         (1, "equity", 1, "  ABC Alpha Corp\tTech"),
         (2, "equity", 2, ""),
@@ -103,6 +105,7 @@ def bar(day, close, zero=False):
 
 
 def test_payload_decode_latest_fetch_wins_and_bad_payloads_quarantined(spark):
+    # Vendor responses made up for the test; ``cut`` is deliberately truncated.
     good1 = payload([bar(1, 0, zero=True), bar(2, 10.0), bar(3, 11.0)])
     good2 = payload([bar(3, 11.5), bar(4, 12)])
     error = json.dumps({"Response": "Error", "Message": "no data", "Data": {}})
@@ -127,6 +130,7 @@ def test_payload_decode_latest_fetch_wins_and_bad_payloads_quarantined(spark):
 
 
 def test_spot_quotes_prices_and_quarantine(spark):
+    # Spot responses made up for the test, including a truncated and an error body.
     rows = [
         (1, "X", None, dt.datetime(2024, 1, 1), '{"USD":1.5," eur ":1.25}'),
         (1, "X", None, dt.datetime(2024, 1, 1), '{"USD":1.5," eur ":1.25}'),
@@ -145,6 +149,7 @@ def test_spot_quotes_prices_and_quarantine(spark):
 
 
 def test_trades_deduplicated_zero_prints_dropped(spark):
+    # Trades made up for the test: a repeated delivery and a zero-price print.
     t = dt.datetime(2024, 1, 1, 10, 0, 0)
     rows = [
         (1, "Z", "USD", "Ex", t, 10.0, 1.0, "buy", t),
