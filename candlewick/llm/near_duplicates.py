@@ -5,8 +5,9 @@ similarity of at least 0.75.  The join is exact and never compares all pairs.
 Shingles are brought into one global order, frequent ones last.  Documents
 with equal sets form a class, which takes part once.  Linked classes share one
 of the first shingles of their ordered sets (their prefixes), are of similar
-size, and have enough left after the shared shingle; only pairs that pass
-these filters are compared on their texts.
+size, and have enough left after the shared shingle.  How many shingles of
+their prefixes they share bounds what they can share in all; only pairs that
+may still be similar enough are compared on their texts.
 
 A shingle that stands in the prefixes of many classes, as in large groups of
 edited copies, first pairs each class with a few others.  The classes that
@@ -39,6 +40,10 @@ NEIGHBOURS = 4
 
 ENTRY = np.dtype([("key", "<u8"), ("set", "<i8"), ("size", "<u4"), ("place", "<u4")])
 
+PAIR = np.dtype([("a", "<i8"), ("b", "<i8"), ("size_a", "<i8"), ("size_b", "<i8")])
+#: Slots for the rows whose texts are compared; a list of them stays small at any number of rows.
+ROW_SLOTS = 1 << 20
+
 
 class Items(NamedTuple):
     doc: np.ndarray
@@ -100,15 +105,24 @@ def _prefixes(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Iterator
         yield out
 
 
+def _of_size(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sets, ``a`` not larger than ``b``, are close enough in size."""
+    return 100 * a["size"].astype(np.int64) >= SIMILAR * b["size"].astype(np.int64)
+
+
 def _possible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether two sets that share the shingle at these places, ``a`` not larger than ``b``, may be similar enough."""
     small, large = a["size"].astype(np.int64), b["size"].astype(np.int64)
     needed = -(-SIMILAR * (small + large) // (100 + SIMILAR))
-    return (100 * small >= SIMILAR * large) & (1 + np.minimum(small - a["place"], large - b["place"]) - 1 >= needed)
+    return _of_size(a, b) & (1 + np.minimum(small - a["place"], large - b["place"]) - 1 >= needed)
 
 
-def _pairs(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Candidate pairs of the classes in a bucket, and for shingles of many classes their entries."""
+def _pairs(entries: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Candidate pairs of the classes in a bucket, and for shingles of many classes their entries.
+
+    Pairs come as (a, b, size_a, size_b, shared).  A class paired with itself
+    tells how many of its shingles have too many classes to pair them all.
+    """
     entries = entries[np.lexsort((entries["set"], entries["size"], entries["key"]))]
     new = np.ones(len(entries), bool)
     new[1:] = (entries["key"][1:] != entries["key"][:-1]) | (entries["set"][1:] != entries["set"][:-1])
@@ -125,21 +139,39 @@ def _pairs(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         left = left[(left + step < end[left]) & (~long[left] | (step <= NEIGHBOURS))]
         if not len(left):
             break
-        fits = _possible(entries[left], entries[left + step])
-        out.append(np.stack([entries["set"][left[fits]], entries["set"][left[fits] + step]], axis=1))
+        fits = left[_of_size(entries[left], entries[left + step])]
+        out.append((fits, fits + step))
     hub = np.flatnonzero(long & (np.arange(len(entries)) > first))
-    hub = hub[_possible(entries[first[hub]], entries[hub])]
-    out.append(np.stack([entries["set"][first[hub]], entries["set"][hub]], axis=1))
-    return np.unique(np.concatenate(out), axis=0), entries[long]
+    hub = hub[_of_size(entries[first[hub]], entries[hub])]
+    hub = hub[hub - first[hub] > NEIGHBOURS]
+    own = np.flatnonzero(long)
+    a, b = (np.concatenate(side) for side in zip(*out, (first[hub], hub), (own, own), strict=True))
+    pairs = np.zeros(len(a), PAIR)
+    pairs["a"], pairs["b"], pairs["size_a"], pairs["size_b"] = entries["set"][a], entries["set"][b], entries["size"][a], entries["size"][b]
+    pairs, shared = np.unique(pairs, return_counts=True)
+    return pa.record_batch([*(pa.array(pairs[name]) for name in PAIR.names), pa.array(shared)], [*PAIR.names, "shared"]), entries[long]
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs as rows (a, b); the entries of a shingle of many classes as one row (many)."""
+    """Pairs as ``_pairs`` gives them; the entries of a shingle of many classes as one row (many)."""
     pairs, many = _pairs(unpacked(batches, ENTRY))
-    yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.nulls(len(pairs), pa.binary())], ["a", "b", "many"])
+    yield pairs.append_column("many", pa.nulls(pairs.num_rows, pa.binary()))
     groups = np.split(many, np.flatnonzero(np.diff(many["key"])) + 1) if len(many) else []
     for group in groups:
-        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([group.tobytes()])], ["a", "b", "many"])
+        yield pa.record_batch([*(pa.nulls(1, pa.int64()) for _ in range(5)), pa.array([group.tobytes()])], [*PAIR.names, "shared", "many"])
+
+
+def _worth_comparing(candidates: DataFrame) -> DataFrame:
+    """Pairs (a, b) that may be similar enough, given how many shingles of their prefixes they share.
+
+    Beyond the shorter-reaching prefix of the two, no more than the rest of
+    that set can be shared.
+    """
+    counted_pairs = candidates.where("many is null").groupBy("a", "b").agg(F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"), F.sum("shared").alias("shared"))
+    uncounted = counted_pairs.where("a = b").select("a", F.col("shared").alias("uncounted"))
+    rest = F.ceil(F.greatest("size_a", "size_b") * SIMILAR / 100) - 1
+    needed = F.ceil((F.col("size_a") + F.col("size_b")) * SIMILAR / (100 + SIMILAR) - 1e-6)
+    return counted_pairs.where("a <> b").join(uncounted, "a", "left").where(F.col("shared") + F.coalesce("uncounted", F.lit(0)) + rest >= needed).select("a", "b")
 
 
 def _similar(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -162,9 +194,13 @@ def _similar(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Iterator[
 
 def links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, rarity) -> DataFrame:
     """The pairs of sets (a, b) that are similar enough, judged on the text of one document of each."""
+    pairs = cut(pairs)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    wanted = classes.join(ends, "set").select("set", F.col("row").alias("wanted"))
-    own = cut(docs.select(F.xxhash64("doc_id", "text").alias("wanted"), "text").join(wanted, "wanted").select("set", "text").groupBy("set").agg(F.min("text").alias("text")))
+    wanted = cut(classes.join(ends, "set").select("set", F.col("row").alias("wanted")))
+    slot = F.pmod("wanted", F.lit(ROW_SLOTS)).alias("slot")
+    # Most texts are left where they are: only those in a wanted slot are dealt out for the join.
+    near = docs.select(F.xxhash64("doc_id", "text").alias("wanted"), "text").join(F.broadcast(wanted.select(slot).distinct()), F.pmod("wanted", F.lit(ROW_SLOTS)) == F.col("slot"), "left_semi")
+    own = cut(near.join(wanted, "wanted").select("set", "text").groupBy("set").agg(F.min("text").alias("text")))
     left, right = (own.select(F.col("set").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
     return cut(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(lambda batches: _similar(batches, rarity.value), "a long, b long"))
 
@@ -217,9 +253,9 @@ def join(docs: DataFrame) -> Joined:
     rows = classes.select("set", "best.row")
     buckets = bucket_count(docs)
     prefixes = docs.select("text").mapInArrow(lambda batches: packed(_prefixes(batches, rarity.value), buckets), PACKED)
-    candidates = cut(prefixes.repartition("bucket").mapInArrow(_joined, "a long, b long, many binary"))
+    candidates = cut(prefixes.repartition("bucket").mapInArrow(_joined, "a long, b long, size_a long, size_b long, shared long, many binary"))
 
-    linked = links(candidates.where("many is null").select("a", "b").distinct(), rows, docs, rarity)
+    linked = links(_worth_comparing(candidates), rows, docs, rarity)
     roots = components(linked)
     many = candidates.where("many is not null")
     if not many.isEmpty():
