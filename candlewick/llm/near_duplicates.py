@@ -68,17 +68,20 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> Items:
 
 
 def rarity_classes(docs: DataFrame) -> np.ndarray:
-    """For each slot of shingles how common they are: 0 up to twice the average, then one more for each doubling."""
+    """How common the shingles of each slot are, from 0 to 255, where 64 is the average.
+
+    Other shingles in a slot blur its count, but one that many documents share
+    still comes after most others, and so stays out of prefixes.
+    """
     seen = document_frequencies(docs, shingles)
-    usual = max(1.0, 2 * seen.mean())
-    return np.ceil(np.log2(np.maximum(seen / usual, 1))).astype(np.uint8)
+    return np.minimum(64 * seen / max(1.0, seen.mean()), 255).astype(np.uint8)
 
 
 def ordered_sets(data: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each document in the global order, their offsets, and a hash of each set (0: empty)."""
     docs = len(offsets) - 1
     found = shingles(data, offsets)
-    key = (rarity[(found.hash % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64) << np.uint64(58)) | (found.hash >> np.uint64(6))
+    key = (rarity[(found.hash % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (found.hash >> np.uint64(8))
     order = np.lexsort((key, found.doc))
     doc, key = found.doc[order], key[order]
     new = np.ones(len(key), bool)
