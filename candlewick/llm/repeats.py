@@ -37,7 +37,7 @@ from candlewick.llm.textbytes import hashes, sums, texts
 LENGTH, ANCHOR, WIDEST = 400, 32, 128
 #: Different segments of one core that a shard takes.
 MOST_SEGMENTS = 2000
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 
 SEGMENT = np.dtype([("key", "<u8"), ("content", "<u8"), ("row", "<i8"), ("start", "<i8"), ("strings", "<i4")])
 STRING = np.dtype([("key", "<u8"), ("row", "<i8"), ("start", "<i8")])

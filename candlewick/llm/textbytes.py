@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 #: Odd multiplier of the polynomial hash and its inverse modulo 2**64.
 STEP = 0x9E3779B97F4A7C15
