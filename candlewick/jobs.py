@@ -21,7 +21,7 @@ from candlewick.plans import equity as eqp
 from candlewick.session import input_path, run_folder, table_path
 from candlewick.sources import equity, pairs, quotes, ticks, watchlist
 from candlewick.sources.store import BarStore
-from candlewick.sources.tables import read_input, spread, write_table
+from candlewick.sources.tables import read_input, replace_partition, write_table
 from candlewick.streaming.loaders import stream_equity_bars, stream_pair_history
 from candlewick.streaming.screen import read_signals, stream_incremental_screen
 from candlewick.streaming.ticks import drain_open_bars, stream_latest_prices, stream_minute_bars
@@ -40,8 +40,8 @@ def watchlist_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_history(spark: SparkSession, root: str) -> DataFrame:
-    """Stored history responses, spread over the cluster: decoding them is the costly part."""
-    return spread(read_input(spark, input_path(root, "pair_history"), schemas.PAIR_HISTORY))
+    """Stored history responses."""
+    return read_input(spark, input_path(root, "pair_history"), schemas.PAIR_HISTORY)
 
 
 def spot_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -72,10 +72,6 @@ def _crypto_as_of(crypto_bars: DataFrame, as_of):
     return screens.as_date(as_of) if as_of is not None else screens.latest_date(crypto_bars)
 
 
-def _partition(df: DataFrame, screen: str, as_of) -> DataFrame:
-    return df.where((F.col("screen") == screen) & (F.col("as_of") == F.lit(as_of).cast("date")))
-
-
 # ---------------------------------------------------------------- equity bars
 
 def equity_bars_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -94,14 +90,13 @@ def equity_bars_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def equity_bars_merge(spark: SparkSession, root: str, cutoff="2025-01-01 00:00:00") -> DataFrame:
-    """Build the stored table from rows fetched before ``cutoff``, then upsert the rest twice."""
+    """Build the stored table from rows fetched before ``cutoff``, then upsert the rest."""
     raw = raw_equity_bars(spark, root)
     cut = F.lit(cutoff).cast("timestamp")
     store = BarStore(spark, table_path(spark, "equity_bars_store"))
     store.replace_bars(*equity.split_current(raw.where(F.col("fetched_at") < cut)))
     batch = raw.where(F.col("fetched_at") >= cut)
     store.merge(batch)
-    store.merge(batch)
     return store.bars()
 
 
@@ -210,7 +205,7 @@ def support_forming_bars(spark: SparkSession, root: str, mode: str = "default")
 
 
 def ema_200_support_bars(spark: SparkSession, root: str) -> DataFrame:
-    return _equity_flags(spark, root).where("EMA_200_vicinity").select("symbol", "ts")
+    return _equity_flags(spark, root).where(rules.flag("EMA_200_vicinity")).select("symbol", "ts")
 
 
 def rsi_recovery_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -282,16 +277,15 @@ def daily_weekly_latest(spark: SparkSession, root: str, as_of=None) -> DataFrame
 # ---------------------------------------------------------------- screens
 
 def _publish_screen(spark: SparkSession, run: screens.ScreenRun, preset: rules.Preset) -> dict:
-    signals = write_table(run.signals, table_path(spark, "signals"), SCREEN_PARTITIONS, dynamic=True)
-    signals = _partition(signals, preset.screen, run.as_of)
+    part = {"screen": preset.screen, "as_of": run.as_of}
+    signals = replace_partition(run.signals, table_path(spark, "signals"), **part)
     digest = alerts.digests(signals, run.universe, preset, ["as_of"])
-    digest = write_table(digest, table_path(spark, "digests"), SCREEN_PARTITIONS, dynamic=True)
-    rejected_path = table_path(spark, f"rejected_{preset.screen}")
-    rejected = write_table(run.rejected, rejected_path, SCREEN_PARTITIONS, dynamic=True)
+    digest = replace_partition(digest, table_path(spark, "digests"), **part)
+    rejected = replace_partition(run.rejected, table_path(spark, f"rejected_{preset.screen}"), **part)
     return {
         "signals": signals.select("screen", "as_of", "rule", "symbol", "ts"),
-        "digest": _partition(digest, preset.screen, run.as_of).select("screen", "as_of", "subject", "body"),
-        "rejected": _partition(rejected, preset.screen, run.as_of),
+        "digest": digest.select("screen", "as_of", "subject", "body"),
+        "rejected": rejected,
     }
 
 

@@ -145,8 +145,10 @@ def ewm_mean(
         {num: F.coalesce(x, F.lit(0.0)), den: F.when(x.isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0))},
         tag=f"{out}r",
     )
-    seen = F.count(x).over(_running(keys, order))
-    return out_df.withColumn(out, F.when(seen >= min_periods, F.col(num) / F.col(den))).drop(num, den)
+    running = _running(keys, order)
+    # A bar without a value repeats the last mean, however long the gap.
+    mean = F.last(F.when(x.isNotNull(), F.col(num) / F.col(den)), ignorenulls=True).over(running)
+    return out_df.withColumn(out, F.when(F.count(x).over(running) >= min_periods, mean)).drop(num, den)
 
 
 def rsi_sums(df: DataFrame, keys: Sequence[str], order: str, value: str, n: int = 14, prefix: str = "rsi") -> DataFrame:
@@ -183,11 +185,15 @@ def rsi(df: DataFrame, keys: Sequence[str], order: str, value: str, n: int = 14,
     Valid changes (both prices present) are numbered 1, 2, ...; G and L are
     their decayed sums of gains and losses with ``b = 1 - 1/n``; bars without
     a valid change add no decay.  ``rsi = 100 G / (G + L)`` from the n-th
-    valid change on, NULL when nothing moved.
+    valid change on, NULL when nothing moved.  An unchanged price leaves
+    G / (G + L) as it was, so the ratio is carried from the last bar that moved.
     """
     p = f"_{out}"
     state = rsi_sums(df, keys, order, value, n, prefix=p)
-    value_col = rsi_from_sums(F.col(f"{p}_chg"), F.col(f"{p}_m"), F.col(f"{p}_g"), F.col(f"{p}_l"), n)
+    change, gain = F.col(f"{p}_chg"), F.col(f"{p}_g")
+    moved = F.when(change != 0, F.lit(100.0) * gain / (gain + F.col(f"{p}_l")))
+    ratio = F.last(moved, ignorenulls=True).over(_running(keys, order))
+    value_col = F.when(change.isNotNull() & (F.col(f"{p}_m") >= n), ratio)
     return state.withColumn(out, value_col).drop(f"{p}_chg", f"{p}_m", f"{p}_g", f"{p}_l")
 
 

@@ -124,8 +124,13 @@ def with_bar_no(df: DataFrame, keys: Sequence[str], order: str = "ts") -> DataFr
     return df.withColumn("bar_no", F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
 
 
+def flag(rule: str) -> str:
+    """Column that holds a rule's flag; rule names alone would clash with indicator columns, as case is ignored."""
+    return f"hit_{rule.lower()}"
+
+
 def rule_flags(df: DataFrame, keys: Sequence[str], preset: Preset, order: str = "ts") -> DataFrame:
-    """Add one boolean column per rule of the preset (needs ``bar_no``; weekly K/D for equity)."""
+    """Add one boolean column, named by ``flag``, per rule of the preset (needs ``bar_no``; weekly K/D for equity)."""
     w = Window.partitionBy(*keys).orderBy(order)
     enough = F.col("bar_no") >= MIN_BARS
     flags = {
@@ -139,10 +144,11 @@ def rule_flags(df: DataFrame, keys: Sequence[str], preset: Preset, order: str =
     flags["EMA_200_vicinity"] = vicinity
     if "weekly_stochRSI" in preset.rules:
         flags["weekly_stochRSI"] = weekly_stoch_oversold("week_k", "week_d")
-    return df.withColumns({name: enough & flags[name] for name in preset.rules})
+    return df.withColumns({flag(name): enough & flags[name] for name in preset.rules})
 
 
 def matches(flagged: DataFrame, ids: Sequence[str], preset: Preset) -> DataFrame:
     """Long table of the true flags: one row per id and matching rule."""
-    long = flagged.unpivot(list(ids), list(preset.rules), "rule", "hit")
+    named = flagged.select(*ids, *[F.col(flag(rule)).alias(rule) for rule in preset.rules])
+    long = named.unpivot(list(ids), list(preset.rules), "rule", "hit")
     return long.where(F.col("hit")).drop("hit")

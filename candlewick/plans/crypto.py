@@ -95,13 +95,15 @@ def capped_flags(bars: DataFrame, keys: Sequence[str] = ("symbol",), cap: int =
     g = F.col("_g") - decay * F.coalesce(F.col("_g0"), F.lit(0.0))
     loss = F.col("_l") - decay * F.coalesce(F.col("_l0"), F.lit(0.0))
     m = F.col("_m") - F.coalesce(F.col("_m0"), F.lit(0))
+    moves = F.count(F.when(d != 0, True)).over(w.rowsBetween(2 - cap, 0))
     df = df.withColumns(
         {
             "ema_50": capped_ema(0, "50"),
             "ema_200": capped_ema(0, "200"),
             "_ema_200_4": capped_ema(4, "200"),
             "_price_4": F.lag("price", 4).over(w),
-            "rsi": ind.rsi_from_sums(d, m, g, loss, eqp.RSI_N),
+            # Without a move in the capped window the sums hold rounding noise only.
+            "rsi": F.when(moves > 0, ind.rsi_from_sums(d, m, g, loss, eqp.RSI_N)),
             "bar_no": F.least(idx, F.lit(cap)),
         }
     )
@@ -113,11 +115,11 @@ def capped_flags(bars: DataFrame, keys: Sequence[str] = ("symbol",), cap: int =
     enough = F.col("bar_no") >= rules.MIN_BARS
     df = df.withColumns(
         {
-            "RSI": enough & rules.rsi_oversold(),
-            "EMA_200": enough & cross,
-            "EMA_50": enough & rules.near_ema("ema_50", lo50, hi50),
-            "EMA_200_vicinity": enough & rules.near_ema("ema_200", lo200, hi200),
+            rules.flag("RSI"): enough & rules.rsi_oversold(),
+            rules.flag("EMA_200"): enough & cross,
+            rules.flag("EMA_50"): enough & rules.near_ema("ema_50", lo50, hi50),
+            rules.flag("EMA_200_vicinity"): enough & rules.near_ema("ema_200", lo200, hi200),
         }
     )
-    keep = [*keys, "ts", "price", "ema_50", "ema_200", "rsi", "bar_no", *rules.CRYPTO.rules]
+    keep = [*keys, "ts", "price", "ema_50", "ema_200", "rsi", "bar_no", *map(rules.flag, rules.CRYPTO.rules)]
     return df.select(*keep)

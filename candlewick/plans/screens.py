@@ -21,9 +21,6 @@ from candlewick.plans import alerts, crypto
 from candlewick.plans import equity as eqp
 from candlewick.sources import pairs as pair_source
 
-# Longest date range whose trading calendar is broadcast (one row per day).
-MAX_BROADCAST_DAYS = 400_000
-
 
 @dataclass
 class ScreenRun:
@@ -113,11 +110,8 @@ def crypto_screen(
 
 
 def _calendar(days: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
-    """Distinct days in range; broadcast when the range bounds its size."""
-    cal = days.where(F.col("as_of").between(F.lit(date_from), F.lit(date_to))).distinct()
-    if (date_to - date_from).days + 1 <= MAX_BROADCAST_DAYS:
-        cal = F.broadcast(cal)
-    return cal
+    """Distinct days in range."""
+    return days.where(F.col("as_of").between(F.lit(date_from), F.lit(date_to))).distinct()
 
 
 def _spread_over_days(flag_rows: DataFrame, calendar: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
@@ -196,5 +190,5 @@ def screen_board(bars: DataFrame, universe: DataFrame, as_of, start: str = eqp.H
         "rsi",
         F.col("week_k").alias("weekly_k"),
         F.col("week_d").alias("weekly_d"),
-        *rules.EQUITY.rules,
+        *map(rules.flag, rules.EQUITY.rules),
     )

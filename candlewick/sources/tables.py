@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.session import checkpoint_dir
 
@@ -14,19 +15,6 @@ def read_input(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan of few splits over the cluster before CPU-heavy row work.
-
-    A large input already has at least as many splits as the cluster has
-    cores and is left alone; a small one (a single file, say) would otherwise
-    be parsed by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def write_table(
     df: DataFrame,
     path: str,
@@ -56,3 +44,16 @@ def write_table(
     if partition_by:
         return df
     return spark.read.schema(df.schema).parquet(path)
+
+
+def replace_partition(df: DataFrame, path: str, **values: str) -> DataFrame:
+    """Make ``df`` the whole content of one partition of the table at ``path`` and return what was written.
+
+    The partition's folder is overwritten even by an empty ``df``, so a rerun
+    that finds nothing withdraws what an earlier run had published.
+    """
+    spark, folder = df.sparkSession, "/".join([path, *(f"{name}={value}" for name, value in values.items())])
+    rows = df.drop(*values)
+    rows.write.mode("overwrite").parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    return stored.select(*(F.lit(str(values[name])).cast(df.schema[name].dataType).alias(name) if name in values else F.col(name) for name in df.columns))

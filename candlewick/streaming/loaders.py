@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from candlewick import schemas
 from candlewick.sources import pairs
 from candlewick.sources.store import BarStore, CryptoBarStore
-from candlewick.sources.tables import spread
 from candlewick.streaming.common import read_stream, run_available
 
 
@@ -52,7 +51,7 @@ def stream_pair_history(
     stream = read_stream(spark, source, schemas.PAIR_HISTORY, files_per_batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
+        batch.persist()
         store.merge(pairs.response_bars(batch))
         bad = pairs.payload_quarantine(batch).withColumn("batch_id", F.lit(batch_id))
         (

@@ -95,3 +95,16 @@ def test_series_do_not_affect_each_other(spark):
     both = ind.ema(a.unionByName(b), K, "t", "x", 3)
     alone = ind.ema(a, K, "t", "x", 3)
     assert values(both.where("symbol = 'A'"), "ema") == values(alone, "ema")
+
+
+def test_long_flat_and_empty_runs_keep_the_last_value(spark):
+    """20,000 unchanged prices leave the RSI as it was, and as many missing ones the weighted mean."""
+    n = 20_000
+    rows = spark.range(n + 20).selectExpr(
+        "'A' AS symbol", "id AS ts", "CASE WHEN id < 20 THEN 100.0 + (id % 3) ELSE 101.0 END AS price",
+        "CASE WHEN id < 20 THEN 100.0 + (id % 3) END AS sparse",
+    )
+    out = ind.rsi(rows, ["symbol"], "ts", "price", 2, "rsi")
+    out = ind.ewm_mean(out, ["symbol"], "ts", "sparse", 2, out="mean")
+    late = out.where("ts >= 20").selectExpr("min(rsi)", "max(rsi)", "min(mean)", "max(mean)", "count(rsi)", "count(mean)").first()
+    assert late[0] == late[1] and late[2] == late[3] and late[4] == late[5] == n

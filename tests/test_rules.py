@@ -26,21 +26,21 @@ def flags(spark, prices, preset=rules.EQUITY, extra=None):
 
 def test_short_history_gives_no_signal(spark):
     four = flags(spark, [100.0] * 4)
-    assert not any(r[name] for r in four for name in rules.EQUITY.rules)
+    assert not any(r[rules.flag(name)] for r in four for name in rules.EQUITY.rules)
     five = flags(spark, [100.0] * 5)
-    assert five[-1]["EMA_50"] and not five[-1]["EMA_200_vicinity"]
+    assert five[-1][rules.flag("EMA_50")] and not five[-1][rules.flag("EMA_200_vicinity")]
     thirteen = flags(spark, [100.0] * 13)
-    assert thirteen[-1]["EMA_50"] and thirteen[-1]["EMA_200_vicinity"]
+    assert thirteen[-1][rules.flag("EMA_50")] and thirteen[-1][rules.flag("EMA_200_vicinity")]
 
 
 def test_constant_price_never_crosses(spark):
     out = flags(spark, [101.37] * 300)
-    assert not any(r["EMA_200"] for r in out)
+    assert not any(r[rules.flag("EMA_200")] for r in out)
 
 
 def test_zero_price_is_no_band_match(spark):
     out = flags(spark, [100.0] * 20 + [0.0])
-    assert not out[-1]["EMA_50"] and not out[-1]["EMA_200_vicinity"]
+    assert not out[-1][rules.flag("EMA_50")] and not out[-1][rules.flag("EMA_200_vicinity")]
 
 
 def test_cross_looks_four_bars_back(spark):
@@ -51,7 +51,7 @@ def test_cross_looks_four_bars_back(spark):
         ema_map = {i: e for i, e in rows}
         df = df.withColumn("ema_200", F.element_at(F.array(*[F.lit(ema_map[i]) for i in range(len(pattern))]), F.col("bar_no").cast("int")))
         df = df.withColumns({"ema_50": F.lit(None).cast("double"), "rsi": F.lit(None).cast("double")})
-        return [r["EMA_200"] for r in rules.rule_flags(df, KEYS, rules.CRYPTO).orderBy("ts").collect()]
+        return [r[rules.flag("EMA_200")] for r in rules.rule_flags(df, KEYS, rules.CRYPTO).orderBy("ts").collect()]
 
     # EMA above price only four bars before the last bar: a match.
     four = cross_on([90, 90, 90, 90, 90, 110, 90, 90, 90, 90])

@@ -160,7 +160,7 @@ def test_jobs_run_on_odd_tables(spark, name):
 def test_screen_board_agrees_with_the_screen(spark, mid_root):
     board = jobs.screen_board(spark, mid_root).collect()
     signals = {(r["rule"], r["symbol"]) for r in jobs.equity_screen(spark, mid_root).collect()}
-    flagged = {(rule, r["symbol"]) for r in board for rule in rules.EQUITY.rules if r[rule]}
+    flagged = {(rule, r["symbol"]) for r in board for rule in rules.EQUITY.rules if r[rules.flag(rule)]}
     assert flagged == signals
     assert len({r["symbol"] for r in board}) == len(board)
 

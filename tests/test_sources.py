@@ -6,7 +6,7 @@ import json
 from helpers import BAR_SCHEMA
 
 from candlewick import schemas
-from candlewick.sources import equity, pairs, quotes, ticks, watchlist
+from candlewick.sources import equity, pairs, quotes, tables, ticks, watchlist
 
 NAN = float("nan")
 T0 = dt.datetime(2024, 1, 2)
@@ -176,3 +176,12 @@ def test_universe_from_a_plain_text_file(spark, tmp_path):
     path.write_text(text, encoding="utf-8")
     got = watchlist.universe_from_text(spark.read.text(str(path))).orderBy("position").collect()
     assert [r["symbol"] for r in got] == ["AAA", "B.C", "DDD"]
+
+
+def test_an_empty_rerun_withdraws_its_partition_only(spark, tmp_path):
+    path = str(tmp_path / "signals")
+    rows = spark.createDataFrame([("equity", "A"), ("equity", "B")], "screen string, symbol string")
+    tables.replace_partition(rows, path, screen="equity")
+    tables.replace_partition(spark.createDataFrame([("crypto", "C")], rows.schema), path, screen="crypto")
+    assert tables.replace_partition(rows.where("false"), path, screen="equity").count() == 0
+    assert [tuple(r) for r in spark.read.parquet(path).select("screen", "symbol").collect()] == [("crypto", "C")]
