@@ -131,9 +131,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, shard: int = SHARD
     shards, blocks = max(1, -(-points.count() // shard)), max(1, -(-queries.count() // block))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches))
-        if rows.num_rows:
-            for _, ids, own in _by_length(rows):
+        held = [batch for batch in batches if batch.num_rows]
+        if held:
+            for _, ids, own in _by_length(pa.Table.from_batches(held)):
                 tree = build(ids, own)
                 yield pa.record_batch([pa.array([own.shape[1]])] + [pa.array([part.astype(np.int64).tobytes()]) for part in tree], ["length", *Tree._fields])
 
