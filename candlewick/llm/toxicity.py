@@ -33,8 +33,8 @@ SAMPLE_PER_LABEL = 4000
 CLEAN_WORDS, LANDMARKS = 60_000, 150
 #: Share of the toxic training documents in which a word must stand to count as an insult.
 LEAST_SHARE = 0.01
-#: Sets of other insults that a word must stand with before it counts as one by company.
-VARIED = 4
+#: Sets of other insults that a word must stand with before it counts as one by company: at least, and as a share of the toxic documents.
+VARIED, VARIED_SHARE = 4, 0.005
 #: Weight of all insults in training; a document has many more clean words, any of which could be mistaken.
 POSITIVE_WEIGHT = 0.1
 DECAY = 0.7
@@ -162,7 +162,7 @@ def _needed(held: list[list[str]]) -> list[str]:
         known = frozenset(own) & set(picked)
         for word in own:
             company.setdefault(word, set()).add(known)
-    return picked + sorted((w for w, sets in company.items() if len(sets) >= VARIED and w not in picked), key=lambda w: (-len(company[w]), w))
+    return picked + sorted((w for w, sets in company.items() if len(sets) >= max(VARIED, VARIED_SHARE * len(held)) and w not in picked), key=lambda w: (-len(company[w]), w))
 
 
 def fit(sample: DataFrame) -> Model | None:
