@@ -34,9 +34,11 @@ from candlewick.llm.textbytes import NOT_SPACE, Words, counted, mix, texts, word
 SHINGLE = 5
 #: Similarity from which documents link, in hundredths.
 SIMILAR = 75
-#: Classes that share a shingle and are all paired with each other; of more, each is paired with a few at first.
+#: Classes that share a shingle and are all paired with each other; of more, each is paired with a few at first:
+#: those next to it in size, and those likely to resemble most.
 ALL_PAIRS = 64
 NEIGHBOURS = 4
+HUBS = 4
 
 ENTRY = np.dtype([("key", "<u8"), ("set", "<i8"), ("size", "<u4"), ("place", "<u4")])
 
@@ -113,13 +115,6 @@ def _of_size(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 100 * a["size"].astype(np.int64) >= SIMILAR * b["size"].astype(np.int64)
 
 
-def _possible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether two sets that share the shingle at these places, ``a`` not larger than ``b``, may be similar enough."""
-    small, large = a["size"].astype(np.int64), b["size"].astype(np.int64)
-    needed = -(-SIMILAR * (small + large) // (100 + SIMILAR))
-    return _of_size(a, b) & (1 + np.minimum(small - a["place"], large - b["place"]) - 1 >= needed)
-
-
 def _pairs(entries: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
     """Candidate pairs of the classes in a bucket, and for shingles of many classes their entries.
 
@@ -144,11 +139,18 @@ def _pairs(entries: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
             break
         fits = left[_of_size(entries[left], entries[left + step])]
         out.append((fits, fits + step))
-    hub = np.flatnonzero(long & (np.arange(len(entries)) > first))
-    hub = hub[_of_size(entries[first[hub]], entries[hub])]
-    hub = hub[hub - first[hub] > NEIGHBOURS]
     own = np.flatnonzero(long)
-    a, b = (np.concatenate(side) for side in zip(*out, (first[hub], hub), (own, own), strict=True))
+    # The fewer rare shingles come before the shared one, the fewer edits a copy has, and the more others it resembles.
+    central = own[np.lexsort((entries["place"][own] / entries["size"][own], entries["key"][own]))]
+    rank = np.zeros(len(entries), np.int64)
+    rank[central] = np.arange(len(own)) - np.searchsorted(own, first[own])
+    for hub in range(HUBS):
+        others = central[rank[central] > hub]
+        hubs = central[np.searchsorted(own, first[others]) + hub]
+        lower, upper = np.minimum(hubs, others), np.maximum(hubs, others)
+        fits = (upper - lower > NEIGHBOURS) & _of_size(entries[lower], entries[upper])
+        out.append((lower[fits], upper[fits]))
+    a, b = (np.concatenate(side) for side in zip(*out, (own, own), strict=True))
     pairs = np.zeros(len(a), PAIR)
     pairs["a"], pairs["b"], pairs["size_a"], pairs["size_b"] = entries["set"][a], entries["set"][b], entries["size"][a], entries["size"][b]
     pairs, shared = np.unique(pairs, return_counts=True)
@@ -164,17 +166,21 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*(pa.nulls(1, pa.int64()) for _ in range(5)), pa.array([group.tobytes()])], [*PAIR.names, "shared", "many"])
 
 
-def _worth_comparing(candidates: DataFrame) -> DataFrame:
-    """Pairs (a, b) that may be similar enough, given how many shingles of their prefixes they share.
+def _enough(shared: F.Column) -> F.Column:
+    """Whether a pair that shares so many shingles of its prefixes may be similar enough.
 
     Beyond the shorter-reaching prefix of the two, no more than the rest of
     that set can be shared.
     """
+    rest = F.ceil(F.greatest("size_a", "size_b") * SIMILAR / 100) - 1
+    return shared + rest >= F.ceil((F.col("size_a") + F.col("size_b")) * SIMILAR / (100 + SIMILAR) - 1e-6)
+
+
+def _worth_comparing(candidates: DataFrame) -> DataFrame:
+    """Pairs (a, b) that may be similar enough, given how many shingles of their prefixes they share."""
     counted_pairs = candidates.where("many is null").groupBy("a", "b").agg(F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"), F.sum("shared").alias("shared"))
     uncounted = counted_pairs.where("a = b").select("a", F.col("shared").alias("uncounted"))
-    rest = F.ceil(F.greatest("size_a", "size_b") * SIMILAR / 100) - 1
-    needed = F.ceil((F.col("size_a") + F.col("size_b")) * SIMILAR / (100 + SIMILAR) - 1e-6)
-    return counted_pairs.where("a <> b").join(uncounted, "a", "left").where(F.col("shared") + F.coalesce("uncounted", F.lit(0)) + rest >= needed).select("a", "b")
+    return counted_pairs.where("a <> b").join(uncounted, "a", "left").where(_enough(F.col("shared") + F.coalesce("uncounted", F.lit(0)))).select("a", "b")
 
 
 def _similar(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -209,28 +215,31 @@ def links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, rarity) -> Data
 
 
 def _unconnected(many: DataFrame, found: DataFrame) -> DataFrame:
-    """Candidate pairs among classes that share a frequent shingle and lie in different components so far."""
+    """Pairs (a, b) worth comparing among classes that share frequent shingles and lie in different components so far.
+
+    Only frequent shingles are counted: pairs that share others were judged before.
+    """
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for value in batch.column("many"):
                 own = np.frombuffer(value.as_buffer(), ENTRY)
-                yield pa.record_batch([pa.array(own[name].astype(np.int64)) for name in ENTRY.names], list(ENTRY.names))
+                yield pa.record_batch([pa.array(own[name].astype(np.int64)) for name in ("key", "set", "size")], ["key", "set", "size"])
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in batch.column("members").to_pylist():
-                own = np.array(sorted((m["size"], m["set"], m["place"], m["root"]) for m in group), np.int64).reshape(-1, 4)
-                entries = np.zeros(len(own), ENTRY)
-                entries["size"], entries["set"], entries["place"] = own[:, 0], own[:, 1], own[:, 2]
+                size, own, root = np.array(sorted((m["size"], m["set"], m["root"]) for m in group), np.int64).reshape(-1, 3).T
                 for k in range(len(own) - 1):
-                    rest = np.flatnonzero(own[k + 1 :, 3] != own[k, 3]) + k + 1
-                    rest = rest[_possible(entries[[k]], entries[rest])]
-                    yield pa.record_batch([pa.array(np.full(len(rest), own[k, 1])), pa.array(own[rest, 1])], ["a", "b"])
+                    rest = np.flatnonzero((root[k + 1 :] != root[k]) & (100 * size[k] >= SIMILAR * size[k + 1 :])) + k + 1
+                    first = (pa.array(np.full(len(rest), side[k])) for side in (own, size))
+                    yield pa.record_batch([*first, pa.array(own[rest]), pa.array(size[rest])], ["a", "size_a", "b", "size_b"])
 
-    rows = many.select("many").mapInArrow(members, "key long, set long, size long, place long")
+    rows = many.select("many").mapInArrow(members, "key long, set long, size long")
     rooted = rows.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     split = rooted.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one <> other").select("key")
-    return rooted.join(split, "key").groupBy("key").agg(F.collect_list(F.struct("size", "set", "place", "root")).alias("members")).select("members").mapInArrow(across, "a long, b long").distinct()
+    members_of = rooted.join(split, "key").groupBy("key").agg(F.collect_list(F.struct("size", "set", "root")).alias("members"))
+    pairs = members_of.select("members").mapInArrow(across, "a long, size_a long, b long, size_b long")
+    return pairs.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared")).where(_enough(F.col("shared"))).select("a", "b")
 
 
 class Joined(NamedTuple):
