@@ -24,7 +24,7 @@ from candlewick.sources.store import BarStore
 from candlewick.sources.tables import read_input, replace_partition, write_table
 from candlewick.streaming.loaders import stream_equity_bars, stream_pair_history
 from candlewick.streaming.screen import read_signals, stream_incremental_screen
-from candlewick.streaming.ticks import drain_open_bars, stream_latest_prices, stream_minute_bars
+from candlewick.streaming.ticks import drain_open_bars, finished_bars, stream_latest_prices, stream_minute_bars
 
 SCREEN_PARTITIONS = ("screen", "as_of")
 
@@ -165,6 +165,15 @@ def weekly_stoch_rsi_oversold_weeks(spark: SparkSession, root: str) -> DataFrame
     return weeks.where(rules.weekly_stoch_oversold("k", "d")).select("symbol", "week_end", "k", "d")
 
 
+def weekly_rule_history(
+    spark: SparkSession, root: str, threshold: float = 20.0, lo: float = 0.80, hi: float = 1.20
+) -> DataFrame:
+    """Every week whose closing K and D meet the weekly rule, for tuning its thresholds."""
+    weeks = eqp.weekly_indicators(clean_equity_bars(spark, root))
+    hits = weeks.where(rules.weekly_stoch_oversold("k", "d", threshold, lo, hi))
+    return hits.select("symbol", "week_end", F.col("last_ts").alias("ts"), "rsi", "k", "d")
+
+
 # ---------------------------------------------------------------- every-bar rules
 
 def _equity_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -229,6 +238,13 @@ def rule_signal_history(spark: SparkSession, root: str, screen: str = "equity")
     )
 
 
+def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts that repeat bar after bar as one episode each: when it began, how long it stood, whether it still stands."""
+    equity_runs = research.alert_episodes(_equity_flags(spark, root), rules.EQUITY)
+    coins = crypto.flagged_bars(crypto_index_bars(spark, root))
+    return equity_runs.unionByName(research.alert_episodes(coins, rules.CRYPTO))
+
+
 def rule_signal_history_crypto(spark: SparkSession, root: str) -> DataFrame:
     return rule_signal_history(spark, root, "crypto")
 
@@ -316,16 +332,26 @@ def screen_board(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def run_crypto_screen(spark: SparkSession, root: str, as_of=None) -> dict:
-    history = pair_history(spark, root)
-    bars = pairs.crypto_bars(history).persist()
+    parsed = pairs.parse_responses(pair_history(spark, root)).drop("payload").persist()
+    bars = pairs.latest_fetch(pairs.parsed_bars(parsed)).persist()
     as_of = _crypto_as_of(bars, as_of)
     universe = equity_universe(spark, root, "crypto")
-    run = screens.crypto_screen(bars, universe, as_of, quarantine=pairs.payload_quarantine(history))
+    run = screens.crypto_screen(bars, universe, as_of, quarantine=pairs.unusable(parsed))
     published = _publish_screen(spark, run, rules.CRYPTO)
     bars.unpersist()
+    parsed.unpersist()
     return published
 
 
+def crypto_exchange_screen(
+    spark: SparkSession, root: str, exchange: str | None = None, currency: str = "USD", as_of=None
+) -> DataFrame:
+    """The daily crypto screen on the prices of one exchange, or of each, in place of the cross-exchange index."""
+    bars = crypto_bar_table(spark, root)
+    universe = equity_universe(spark, root, "crypto")
+    return screens.exchange_screen(bars, universe, _crypto_as_of(bars, as_of), exchange, currency)
+
+
 def crypto_screen(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return run_crypto_screen(spark, root, as_of)["signals"]
 
@@ -408,9 +434,10 @@ def hourly_crypto_screen(
 
 def crypto_bars_from_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Decoded daily crypto bars (latest fetch wins), written with the payload quarantine."""
-    history = pair_history(spark, root)
-    bars = write_table(pairs.crypto_bars(history), table_path(spark, "crypto_bars"))
-    write_table(pairs.payload_quarantine(history), table_path(spark, "crypto_payload_quarantine"))
+    parsed = pairs.parse_responses(pair_history(spark, root)).drop("payload").persist()
+    bars = write_table(pairs.latest_fetch(pairs.parsed_bars(parsed)), table_path(spark, "crypto_bars"))
+    write_table(pairs.unusable(parsed), table_path(spark, "crypto_payload_quarantine"))
+    parsed.unpersist()
     return bars
 
 
@@ -522,11 +549,18 @@ def stream_pair_history_decode(spark: SparkSession, root: str, work: str | None
     return store.rows().drop("fetched_at")
 
 
-def stream_tick_bars(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """One-minute bars from the trade stream, late trades diverted; open bars flushed at the end."""
+def stream_tick_bars(spark: SparkSession, root: str, work: str | None = None, ended: bool = True) -> DataFrame:
+    """One-minute bars from the trade stream, late trades diverted.
+
+    ``ended`` says that no more trades will come, so that bars still open are
+    final too.  Runs that a later one with the same ``work`` folder continues
+    pass False and return only the bars that no trade can change any more.
+    """
     folder = _work(spark, "tick_bars_stream", work)
     source = input_path(root, "trade_ticks")
     stream_minute_bars(spark, source, f"{folder}/bars", f"{folder}/late", f"{folder}/checkpoint")
+    if not ended:
+        return finished_bars(spark, f"{folder}/bars")
     return drain_open_bars(spark, trade_ticks(spark, root), f"{folder}/bars")
 
 

@@ -37,6 +37,7 @@ def weekly_bars(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame
             _last_present("adj_close").alias("adj_close"),
             F.avg("volume").alias("volume"),
             F.count("*").alias("n_bars"),
+            F.max("ts").alias("last_ts"),
         )
     )
     nxt = F.col("_next_week")
@@ -48,7 +49,7 @@ def weekly_bars(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame
         agg.withColumn("_next_week", F.lead("week_end").over(Window.partitionBy(*keys).orderBy("week_end")))
         .select(*keys, F.explode(gap_weeks).alias("week_end"))
         .withColumns({c: F.lit(None).cast("double") for c in ["open", "high", "low", "close", "adj_close", "volume"]})
-        .withColumn("n_bars", F.lit(0).cast("long"))
+        .withColumns({"n_bars": F.lit(0).cast("long"), "last_ts": F.lit(None).cast("timestamp")})
     )
     return agg.unionByName(empty)
 

@@ -64,10 +64,12 @@ def support_forming(w: Window, mode: str = "default", ema: str = "ema_200") -> C
     return (F.col("bar_no") >= needed) & (count >= SUPPORT_PASSES) & passes
 
 
-def weekly_stoch_oversold(k: str = "k", d: str = "d", threshold: float = 20.0) -> Column:
-    """K and D at most 20 and within 20% of each other, or either exactly 0."""
+def weekly_stoch_oversold(
+    k: str = "k", d: str = "d", threshold: float = 20.0, lo: float = 0.80, hi: float = 1.20
+) -> Column:
+    """K and D at most ``threshold`` with K/D from ``lo`` to ``hi``, or either exactly 0."""
     kk, dd = F.col(k), F.col(d)
-    close = band(ratio(kk, dd), 0.80, 1.20)
+    close = band(ratio(kk, dd), lo, hi)
     low = _false_if_null((kk <= threshold) & (dd <= threshold))
     return (low & close) | _false_if_null(kk == 0) | _false_if_null(dd == 0)
 

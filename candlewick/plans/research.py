@@ -31,6 +31,31 @@ def rule_hit_counts(signal_history: DataFrame) -> DataFrame:
     )
 
 
+def alert_episodes(flagged: DataFrame, preset: rules.Preset) -> DataFrame:
+    """Runs of consecutive bars on which a rule matched, from every bar's flags.
+
+    Within a run, a bar's number in its series and its number among the rule's
+    matches grow together, so their difference names the run.
+    """
+    series = Window.partitionBy("symbol").orderBy("ts")
+    bars = flagged.withColumn("latest", F.lead("ts").over(series).isNull())
+    hits = rules.matches(bars, ["symbol", "ts", "price", "bar_no", "latest"], preset)
+    nth = F.row_number().over(Window.partitionBy("symbol", "rule").orderBy("ts"))
+    return (
+        hits.withColumn("run", F.col("bar_no") - nth)
+        .groupBy(F.lit(preset.screen).alias("screen"), "rule", "symbol", "run")
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count("*").alias("n_bars"),
+            F.min_by("price", "ts").alias("start_price"),
+            F.max_by("price", "ts").alias("end_price"),
+            F.bool_or("latest").alias("is_open"),
+        )
+        .drop("run")
+    )
+
+
 def daily_return_quantiles(bars: DataFrame, price: str = "adj_close") -> DataFrame:
     """Exact return counts and approximate 1/5/50/95/99th percentiles per symbol.
 

@@ -109,6 +109,25 @@ def crypto_screen(
     return ScreenRun(signals, digest, rejected, universe, as_of)
 
 
+def exchange_screen(
+    crypto_bars: DataFrame, universe: DataFrame, as_of, exchange: str | None = None, currency: str = "USD",
+    cap: int = crypto.HISTORY_CAP,
+) -> DataFrame:
+    """The crypto rules on each watched coin's own bars at one exchange, or at every named one.
+
+    Prices can differ between exchanges; a coin that an exchange doesn't list
+    gives no rows there, and the cross-exchange index never stands in for it.
+    """
+    chosen = F.col("exchange").isNotNull() if exchange is None else F.col("exchange") == exchange
+    market = crypto_bars.where((F.col("currency") == currency) & chosen)
+    keys = ["exchange", "symbol"]
+    listed = market.join(universe.select("symbol"), "symbol", "left_semi")
+    flagged = crypto.flagged_bars(pair_source.last_n_bars(listed, keys, cap, as_of), keys)
+    return rules.matches(eqp.latest_rows(flagged, keys), [*keys, "ts"], rules.CRYPTO).select(
+        F.lit(as_of).cast("date").alias("as_of"), "exchange", "rule", "symbol", "ts"
+    )
+
+
 def _calendar(days: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
     """Distinct days in range."""
     return days.where(F.col("as_of").between(F.lit(date_from), F.lit(date_to))).distinct()

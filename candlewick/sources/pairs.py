@@ -44,16 +44,23 @@ def parse_responses(history: DataFrame) -> DataFrame:
 
 def payload_quarantine(history: DataFrame) -> DataFrame:
     """Stored responses that cannot be used, with the reason and the vendor message."""
-    return (
-        parse_responses(history.drop("requested_limit"))
-        .where(F.col("reason").isNotNull())
-        .select("fetch_id", "symbol", "currency", "exchange", "fetched_at", "reason", "message")
+    return unusable(parse_responses(history))
+
+
+def unusable(parsed: DataFrame) -> DataFrame:
+    """The quarantine of responses that are parsed already."""
+    return parsed.where(F.col("reason").isNotNull()).select(
+        "fetch_id", "symbol", "currency", "exchange", "fetched_at", "reason", "message"
     )
 
 
 def response_bars(history: DataFrame) -> DataFrame:
     """Every bar element of every good response, placeholders dropped."""
-    parsed = parse_responses(history.select("fetch_id", "symbol", "currency", "exchange", "fetched_at", "payload"))
+    return parsed_bars(parse_responses(history))
+
+
+def parsed_bars(parsed: DataFrame) -> DataFrame:
+    """The bar elements of responses that are parsed already."""
     elements = parsed.where(F.col("reason").isNull()).select(
         "fetch_id", "symbol", "currency", "exchange", "fetched_at", F.explode("bars").alias("b")
     )
@@ -79,7 +86,11 @@ def response_bars(history: DataFrame) -> DataFrame:
 
 def crypto_bars(history: DataFrame) -> DataFrame:
     """One daily bar per market and ts; the latest fetch (then greatest fetch_id) wins."""
-    keyed = response_bars(history)
+    return latest_fetch(response_bars(history))
+
+
+def latest_fetch(keyed: DataFrame) -> DataFrame:
+    """The bar of the latest fetch for each market and ts."""
     winner = F.max_by(F.struct(*BAR_VALUES, "fetch_id"), F.struct("fetched_at", "fetch_id")).alias("v")
     return keyed.groupBy("symbol", "currency", "exchange", "ts").agg(winner).select(
         "symbol", "currency", "exchange", "ts", *[f"v.{c}" for c in BAR_VALUES], "v.fetch_id"

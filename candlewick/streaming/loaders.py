@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlewick import schemas
 from candlewick.sources import pairs
 from candlewick.sources.store import BarStore, CryptoBarStore
-from candlewick.streaming.common import read_stream, run_available
+from candlewick.streaming.common import exists, read_stream, run_available
 
 
 def stream_equity_bars(
@@ -21,7 +21,7 @@ def stream_equity_bars(
 ) -> BarStore:
     """Upsert raw fetched bar versions from a stream into the bar table at ``store_path``."""
     store = BarStore(spark, store_path)
-    if not _exists(spark, store_path):
+    if not exists(spark, store_path):
         store.create()
     stream = read_stream(spark, source, schemas.EQUITY_BARS, files_per_batch)
 
@@ -46,28 +46,21 @@ def stream_pair_history(
     so a replayed micro-batch rewrites only its own rows.
     """
     store = CryptoBarStore(spark, store_path)
-    if not _exists(spark, store_path):
+    if not exists(spark, store_path):
         store.create()
     stream = read_stream(spark, source, schemas.PAIR_HISTORY, files_per_batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        store.merge(pairs.response_bars(batch))
-        bad = pairs.payload_quarantine(batch).withColumn("batch_id", F.lit(batch_id))
+        parsed = pairs.parse_responses(batch).drop("payload").persist()
+        store.merge(pairs.parsed_bars(parsed))
+        bad = pairs.unusable(parsed).withColumn("batch_id", F.lit(batch_id))
         (
             bad.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(quarantine_path)
         )
-        batch.unpersist()
+        parsed.unpersist()
 
     run_available(stream.writeStream.foreachBatch(upsert), checkpoint, "pair_history_decode")
     return store
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)

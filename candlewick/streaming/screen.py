@@ -27,7 +27,7 @@ from candlewick import schemas
 from candlewick.operators import rules
 from candlewick.plans import equity as eqp
 from candlewick.sources import equity
-from candlewick.streaming.common import read_stream, run_available
+from candlewick.streaming.common import exists, read_stream, run_available
 
 BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "adj_close", "volume", "fetched_at"]
 
@@ -109,11 +109,9 @@ def _prior(spark: SparkSession, path: str, schema: str, batch_id: int, buckets:
 
     State is partitioned by (bucket, batch_id), so both filters prune folders.
     """
-    try:
-        stored = spark.read.schema(schema).parquet(path)
-    except Exception:
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return stored.where(F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id))
+    return spark.read.schema(schema).parquet(path).where(F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id))
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
