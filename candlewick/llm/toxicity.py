@@ -15,6 +15,7 @@ A document is as toxic as its most insulting word.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -139,8 +140,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_
     return cut(docs.select("doc_id", F.concat(F.coalesce("text", F.lit("")), F.lit(PADDING)).alias("text")).join(F.broadcast(known.where(place < limit)), "doc_id").select("toxic", "text"))
 
 
-def _needed(held: list[list[str]]) -> list[str]:
-    """The insults among suspicious words, given those of each toxic document.
+def _needed(held: list[list[str]], toxic: int) -> list[str]:
+    """The insults among suspicious words, given those of each of the ``toxic`` documents that holds any.
 
     First come words that explain all documents, each picked for the most
     documents that none before it explains.  Others are insults if those they
@@ -151,34 +152,46 @@ def _needed(held: list[list[str]]) -> list[str]:
     for doc, own in enumerate(held):
         for word in own:
             where.setdefault(word, set()).add(doc)
-    picked = []
-    while where:
-        word = max(where, key=lambda w: (len(where[w]), w))
-        explained = where[word]
-        picked.append(word)
-        where = {w: left for w, docs in where.items() if (left := docs - explained)}
+    picked, explained = [], set()
+    names = sorted(where, reverse=True)
+    queue = [(-len(where[word]), k) for k, word in enumerate(names)]
+    heapq.heapify(queue)
+    while queue:
+        before, k = heapq.heappop(queue)
+        left = where[names[k]] - explained
+        if len(left) == -before:
+            picked.append(names[k])
+            explained |= left
+        elif left:
+            heapq.heappush(queue, (-len(left), k))
+    chosen = frozenset(picked)
     company: dict[str, set[frozenset[str]]] = {}
     for own in held:
-        known = frozenset(own) & set(picked)
+        known = chosen.intersection(own)
         for word in own:
             company.setdefault(word, set()).add(known)
-    return picked + sorted((w for w, sets in company.items() if len(sets) >= max(VARIED, VARIED_SHARE * len(held)) and w not in picked), key=lambda w: (-len(company[w]), w))
+    return picked + sorted((w for w, sets in company.items() if len(sets) >= max(VARIED, VARIED_SHARE * toxic) and w not in chosen), key=lambda w: (-len(company[w]), w))
 
 
 def fit(sample: DataFrame) -> Model | None:
-    """Train on a sample; None if no word in it gives toxic documents away."""
-    sizes = {row.toxic: row.n for row in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    """Train on a sample; None if no word in it gives toxic documents away.
+
+    Each distinct text counts once when insults are looked for, so copies of one document lend its words no weight.
+    """
+    different = sample.select("toxic", "text").distinct()
+    sizes = {row.toxic: row.n for row in different.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return None
     spelled = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}@$]+"))
-    seen = sample.select("toxic", F.explode(spelled).alias("word")).where(F.length("word").between(3, 40)).groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    seen = different.select("toxic", F.explode(spelled).alias("word")).where(F.length("word").between(3, 40)).groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     telling = seen.where((F.col("bad") >= max(2, LEAST_SHARE * sizes[1])) & (F.col("bad") / sizes[1] > 20 * (F.col("good") + 0.2) / sizes[0]))
-    suspects = [row.word for row in telling.orderBy(F.desc("bad"), "word").limit(2000).collect()]
-    insults = _needed([row[0] for row in sample.where("toxic = 1").select(F.array_intersect(spelled, F.lit(suspects))).collect()]) if suspects else []
+    held = different.where("toxic = 1").select(F.xxhash64("text").alias("doc"), F.explode(spelled).alias("word")).join(telling, "word").groupBy("doc").agg(F.collect_list("word").alias("words"))
+    insults = _needed([row.words for row in held.select("words").collect()], sizes[1])
     if not insults:
         return None
     clean = [row.word for row in seen.where("good >= 1").select("word", "bad").orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS).collect()]
-    clean = [w for w in clean if w not in set(insults)]
+    known = set(insults)
+    clean = [w for w in clean if w not in known]
     others, hardest = clean[:3000], clean[: 2 * LANDMARKS]
     for _ in range(4):
         table, offset = _train_words(insults, others, insults[:LANDMARKS] + hardest[: 2 * LANDMARKS])

@@ -156,6 +156,22 @@ def test_languages_and_toxicity_are_learned(spark):
     assert [r.score >= 0.5 for r in toxicity.score(new, model).orderBy("doc_id").collect()] == [True, False, False]
 
 
+def test_copies_of_a_long_toxic_document_hide_no_insults(spark):
+    """Made-up insults, and a made-up toxic document of many harmless words that fills half of the toxic rows."""
+    rng = random.Random(6)
+    rows = []
+    for k in range(400):
+        own = ["".join(rng.choices("thwasing", k=6)) for _ in range(30)]
+        if k % 5 == 0:
+            own[3:3] = rng.sample(["blorkface", "zumpkopf", "quilmox", "frandlik", "voxnurp", "dimplurg"], 2)
+        rows.append((k, " ".join(own), int(k % 5 == 0)))
+    long = sentence(rng, 2500)
+    table = spark.createDataFrame([*rows, *((k, long, 1) for k in range(400, 480))], "doc_id long, text string, toxic int")
+    model = toxicity.fit(toxicity.labelled_sample(table.select("doc_id", "text"), table.select("doc_id", "toxic")))
+    new = spark.createDataFrame([(1, "thwash blorkface wash"), (2, "thwash quilmox wash"), (3, rows[1][1])], "doc_id long, text string")
+    assert [r.score >= 0.5 for r in toxicity.score(new, model).orderBy("doc_id").collect()] == [True, True, False]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     pages = spark.createDataFrame([], "page_id long, url string")
