@@ -2,15 +2,16 @@
 
 Two questions are answered over whole texts.  Fixed phrases are found where
 their words follow one another.  Notices that people reword are found by an
-exact set-similarity join between text blocks (lines) and notice templates: a
-block matches when it holds at least ``CONTAINED`` of a template's distinct
-words.
+exact set-similarity join between text blocks and notice templates: a block
+matches when it holds at least ``CONTAINED`` of a template's distinct words and
+the names that tell its license from others.  Any run of words up to ``REACH``
+times as long as the template is a block, so a notice may be wrapped over
+several lines, but its words never stand far apart.
 
 The join orders words by their frequency over all documents, rarest first.  A
 template of n words that may miss m of them shares one of its m + 1 rarest
 words with every matching block, so only blocks with such a word are looked at
-(prefix filter), only if they have enough distinct words (length filter) and
-if enough of the template is left from that word on (positional filter).
+(prefix filter).
 """
 
 from __future__ import annotations
@@ -25,9 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.tables import stored
-from candlewick.llm.textbytes import LETTERS_DIGITS, counted, joined, texts, words
+from candlewick.llm.textbytes import LETTERS_DIGITS, Words, counted, joined, texts, words
 
 CONTAINED = 0.8
+REACH = 2
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -42,15 +44,20 @@ TEMPLATES = {
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+#: Phrases without which a notice is that of another license, by label.
+NAMES: dict[str, tuple[str, ...]] = {}
+
 SCANNED = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 
 
 class Template(NamedTuple):
-    """A notice: its words' hashes, rarest first, and how many a block must hold."""
+    """A notice: its words' hashes, rarest first, how many a block must hold, its names, and the most words of a block."""
 
     label: str
     words: np.ndarray
     needed: int
+    names: list[np.ndarray]
+    reach: int
 
 
 def _hashes(text: str) -> np.ndarray:
@@ -74,33 +81,44 @@ def word_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> dict[int, int]:
     return {int(vocabulary[row.word]): row.n for row in rows}
 
 
-def ordered_templates(docs: DataFrame, templates: dict[str, str], contained: float) -> list[Template]:
+def ordered_templates(docs: DataFrame, templates: dict[str, str], contained: float, names: dict[str, tuple[str, ...]]) -> list[Template]:
     """Templates with their words in the global order: rarest in ``docs`` first, ties by hash."""
     sets = {label: set(_hashes(text).tolist()) for label, text in templates.items()}
     seen = word_frequencies(docs, np.array(sorted(set().union(*sets.values())), np.uint64))
-    return [Template(label, np.array(sorted(own, key=lambda w: (seen.get(w, 0), w)), np.uint64), math.ceil(contained * len(own) - 1e-9)) for label, own in sets.items()]
+    return [Template(label, np.array(sorted(own, key=lambda w: (seen.get(w, 0), w)), np.uint64), math.ceil(contained * len(own) - 1e-9), [_hashes(name) for name in names.get(label, ())], REACH * len(_hashes(templates[label]))) for label, own in sets.items()]
+
+
+def _spelled(found: Words, phrase: np.ndarray) -> np.ndarray:
+    """Where the words of a phrase follow one another."""
+    starts = np.flatnonzero(found.hash == phrase[0])
+    for k, word in enumerate(phrase[1:], 1):
+        starts = starts[starts + k < len(found.hash)]
+        starts = starts[(found.hash[starts + k] == word) & (found.doc[starts + k] == found.doc[starts])]
+    return starts
+
 
+def _containment(found: Words, ends: np.ndarray, template: Template) -> tuple[np.ndarray, np.ndarray]:
+    """Documents with a block that holds enough of a template and its names, and the shares held; ``ends`` are those of the documents."""
+    def between(places: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return np.searchsorted(places, stop) > np.searchsorted(places, first)
 
-def _containment(block: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, template: Template) -> tuple[np.ndarray, np.ndarray]:
-    """Blocks that hold enough of a template, and the shares they hold."""
     length = len(template.words)
-    order = np.argsort(template.words)
-    at = np.searchsorted(template.words[order], hashes).clip(max=length - 1)
-    hit = template.words[order][at] == hashes
-    place, where = order[at[hit]], block[hit]
-    prefix = place <= length - template.needed
-    candidates = np.unique(where[prefix])
-    candidates = candidates[sizes[candidates] >= template.needed]
-    if not len(candidates):
-        return candidates, np.zeros(0)
-    rarest = np.full(len(sizes), length)
-    np.minimum.at(rarest, where, place)
-    candidates = candidates[length - rarest[candidates] >= template.needed]
-    held = np.bincount(np.unique(where * length + place) // length, minlength=len(sizes))[candidates]
-    return candidates[held >= template.needed], held[held >= template.needed] / length
-
-
-def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, contained: float = CONTAINED) -> DataFrame:
+    rare = np.flatnonzero(np.isin(found.hash, template.words[: length - template.needed + 1]))
+    if not len(rare):
+        return rare, np.zeros(0)
+    places = [np.flatnonzero(found.hash == word) for word in template.words]
+    first = np.concatenate(places)
+    stop = np.minimum(first + template.reach, ends[found.doc[first]])
+    near = between(rare, first, stop)
+    first, stop = first[near], stop[near]
+    held = np.sum([between(own, first, stop) for own in places], axis=0)
+    enough = held >= template.needed
+    for name in template.names:
+        enough &= between(_spelled(found, name), first, stop - len(name) + 1)
+    return found.doc[first[enough]], held[enough] / length
+
+
+def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, contained: float = CONTAINED, names: dict[str, tuple[str, ...]] = NAMES) -> DataFrame:
     """License phrases and notices of every document.
 
     ``n_base``, ``first_word`` and ``last_word`` tell the number of phrases
@@ -110,7 +128,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str
     of the document holds, 1 for a phrase and 0 without either.  A null text is
     empty; every input row gives one row.
     """
-    ordered = ordered_templates(docs, templates, contained)
+    ordered = ordered_templates(docs, templates, contained, names)
     spelled = [(_hashes(phrase), label) for phrase, label in phrases.items()]
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,26 +140,17 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str
             all_labels: list[set[str]] = [set() for _ in range(n)]
             places, score = [], np.zeros(n)
             for phrase, label in spelled:
-                starts = np.flatnonzero(found.hash == phrase[0])
-                for k, word in enumerate(phrase[1:], 1):
-                    starts = starts[starts + k < len(found.hash)]
-                    starts = starts[(found.hash[starts + k] == word) & (found.doc[starts + k] == found.doc[starts])]
+                starts = _spelled(found, phrase)
                 places.append(starts)
                 for doc in np.unique(found.doc[starts]).tolist():
                     base[doc].add(label)
             places = np.sort(np.concatenate(places))
             hit = counted(found.doc[places], n)
             score[np.diff(hit) > 0] = 1
-            # A line is a block; documents end one too.
-            lines = np.cumsum(data == 10)
-            line = (lines[found.start] if len(data) else found.start) + found.doc
-            blocks, block = np.unique(line, return_inverse=True)
-            sizes = np.bincount(block, minlength=len(blocks))
-            owner = found.doc[np.searchsorted(line, blocks)]
             for template in ordered:
-                matched, share = _containment(block, found.hash, sizes, template)
-                np.maximum.at(score, owner[matched], share)
-                for doc in np.unique(owner[matched]).tolist():
+                matched, share = _containment(found, begins[1:], template)
+                np.maximum.at(score, matched, share)
+                for doc in np.unique(matched).tolist():
                     all_labels[doc].add(template.label)
             some = np.diff(hit) > 0
             first, last = np.zeros(n, np.int64), np.zeros(n, np.int64)

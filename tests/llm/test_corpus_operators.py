@@ -112,6 +112,16 @@ def test_license_phrases_and_notices(spark):
     assert rows[1].labels == "mit" and rows[2].n_words == 0
 
 
+def test_wrapped_notices_are_found(spark):
+    texts = {
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed": "mpl-2.0",
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that": "bsd",
+        "Permission is hereby granted,\nfree of charge,\nto any person obtaining\na copy of this software": "mit-text",
+    }
+    rows = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(texts.values())
+
+
 def test_url_rules(spark):
     cases = {
         "http://a.EXAMPLE.com/en/x": "example.com/en/", "http://www.example.com/en/": "www.example.com/en/", "http://b.com/": "com/", "http://b.com": None,
