@@ -45,7 +45,13 @@ TEMPLATES = {
 }
 
 #: Phrases without which a notice is that of another license, by label.
-NAMES: dict[str, tuple[str, ...]] = {}
+NAMES = {
+    "apache-2.0": ("apache", "2"),
+    "cc-by-nc": ("cc by nc",),
+    "gpl-3.0": ("gnu general public license", "3"),
+    "mit": ("mit license",),
+    "mpl-2.0": ("mozilla public license", "2"),
+}
 
 SCANNED = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 

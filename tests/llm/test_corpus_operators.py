@@ -122,6 +122,18 @@ def test_wrapped_notices_are_found(spark):
     assert [r.labels for r in rows] == list(texts.values())
 
 
+def test_notices_of_other_licenses_are_told_apart(spark):
+    texts = {
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "Released under the Apache License": "",
+        "This work is licensed under the GNU General Public License, version 2": "gpl",
+        "Released " + "word " * 40 + "under the " + "word " * 40 + "MIT License": "",
+    }
+    rows = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(texts.values())
+
+
 def test_url_rules(spark):
     cases = {
         "http://a.EXAMPLE.com/en/x": "example.com/en/", "http://www.example.com/en/": "www.example.com/en/", "http://b.com/": "com/", "http://b.com": None,
