@@ -18,6 +18,9 @@ from candlewick.llm.tables import stored
 from candlewick.llm.toxicity import harmless, trained
 from candlewick.session import run_folder
 
+#: Bytes from which a repeated passage goes: a multiple of 8 that nearly every passage of over 50 words reaches.
+PASSAGE_BYTES = 200
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labels in ``root``, takes for harmless."""
@@ -31,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the passages that also stand elsewhere."""
-    return shortened(docs)
+    return shortened(docs, PASSAGE_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

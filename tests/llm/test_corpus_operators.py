@@ -5,6 +5,7 @@ import os
 import random
 from itertools import combinations
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from candlewick.llm import fingerprints, languages, licenses, mixing, near_duplicates, neighbours, packing, repeats, toxicity, urls
@@ -53,6 +54,15 @@ def test_repeats_match_brute_force(docs):
     assert repeats.shortened(docs).columns == docs.columns
 
 
+def test_pipeline_cuts_short_passages_of_over_50_words(spark):
+    rng = random.Random(7)
+    passage = " ".join("".join(rng.choices("abcdefghij", k=4)) for _ in range(51))
+    texts = [sentence(rng, 40) + f" {passage} " + sentence(rng, 40) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = [r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()]
+    assert sorted(kept) == sorted(text.replace(f" {passage} ", "") for text in texts)
+
+
 def test_near_duplicates_match_brute_force(docs):
     sets = {}
     for r in docs.collect():
