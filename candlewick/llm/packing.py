@@ -10,6 +10,7 @@ ends up full.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -29,17 +30,26 @@ SEQUENCE_TOKENS = 1024
 PIECES_PER_TASK = 100_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_encodings: dict[int, object] = {}
+_encodings: dict[tuple, object] = {}
 
 
-def _encoding(ranks: bytes):
-    """The tokenizer of a rank file, built once per Python worker."""
+def _added_tokens(ranks_file: str) -> dict[str, int]:
+    """Marks such as an end of text that are one token each; the JSON file of the same vocabulary, beside the ranks, lists them."""
+    path = os.path.splitext(ranks_file)[0] + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def _encoding(ranks: bytes, added: dict[str, int]):
+    """The tokenizer of a rank file and its added tokens, built once per Python worker."""
     import tiktoken
 
-    key = zlib.crc32(ranks)
+    key = zlib.crc32(ranks), *added.items()
     if key not in _encodings:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        _encodings[key] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        _encodings[key] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=added)
     return _encodings[key]
 
 
@@ -48,16 +58,17 @@ def pieces(docs: DataFrame, ranks_file: str, capacity: int = SEQUENCE_TOKENS) ->
 
     Only the first piece of a document may be shorter.  A null text is empty
     and gives one piece, the end mark.  Repeated rows each give their pieces.
+    An added token that a text spells out is one token.
     """
     with open(ranks_file, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+        ranks = docs.sparkSession.sparkContext.broadcast((file.read(), _added_tokens(ranks_file)))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
+        encoding = _encoding(*ranks.value)
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
                 places = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 out += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(places, places[1:], strict=False))]
             columns = list(zip(*out, strict=True)) or [()] * 5

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import zlib
 from itertools import combinations
 
 import corpus_pipeline
@@ -106,6 +107,15 @@ def test_packed_pieces_are_gapless_and_hold_the_tokenizers_ids(docs):
         assert end <= 1024
 
 
+def test_marks_in_a_text_are_one_token(spark):
+    from tokenizers import Tokenizer
+
+    folder, text = os.environ["TOKENIZER_DIR"], "one <|endoftext|> two"
+    ids = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    row = packing.pieces(spark.createDataFrame([(1, text)], "doc_id long, text string"), os.path.join(folder, "byte_bpe_50k.tiktoken")).first()
+    assert row.ids_crc32 == zlib.crc32(np.array([*ids, packing.END_OF_DOCUMENT], "<u4"))
+
+
 def test_mix_reaches_targets(docs):
     rows = mixing.mix(docs).collect()
     assert len(rows) == docs.count() and all(0 <= r.taken <= 2 * r["size"] for r in rows)
