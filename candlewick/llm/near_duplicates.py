@@ -12,7 +12,8 @@ may still be similar enough are compared on their texts.
 A shingle that stands in the prefixes of many classes, as in large groups of
 edited copies, first pairs each class with a few others.  The classes that
 these links don't connect yet are paired in a second step, so that no link
-between components is lost.
+between components is lost.  There, the place of a shared shingle and the sizes
+of both sets rule out most pairs before they are formed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.buckets import PACKED, bucket_count, packed, unpacked
@@ -39,6 +40,8 @@ SIMILAR = 75
 ALL_PAIRS = 64
 NEIGHBOURS = 4
 HUBS = 4
+#: Classes of a shingle that are joined with as many others at a time, and entries that are stored in one row.
+BLOCK = 4096
 
 ENTRY = np.dtype([("key", "<u8"), ("set", "<i8"), ("size", "<u4"), ("place", "<u4")])
 
@@ -158,11 +161,10 @@ def _pairs(entries: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs as ``_pairs`` gives them; the entries of a shingle of many classes as one row (many)."""
+    """Pairs as ``_pairs`` gives them; the entries of shingles of many classes packed (many)."""
     pairs, many = _pairs(unpacked(batches, ENTRY))
     yield pairs.append_column("many", pa.nulls(pairs.num_rows, pa.binary()))
-    groups = np.split(many, np.flatnonzero(np.diff(many["key"])) + 1) if len(many) else []
-    for group in groups:
+    for group in (many[k : k + BLOCK] for k in range(0, len(many), BLOCK)):
         yield pa.record_batch([*(pa.nulls(1, pa.int64()) for _ in range(5)), pa.array([group.tobytes()])], [*PAIR.names, "shared", "many"])
 
 
@@ -214,6 +216,43 @@ def links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, rarity) -> Data
     return cut(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(lambda batches: _similar(batches, rarity.value), "a long, b long"))
 
 
+def _reaching(entries: DataFrame) -> DataFrame:
+    """Add ``reach`` to (key, set, size, place): the largest set that may be similar to this one and share this shingle.
+
+    Of what comes before the shingle only other frequent ones can be shared.
+    """
+    before = F.row_number().over(Window.partitionBy("set").orderBy("place")) - 1
+    return entries.withColumn("reach", F.floor((before + F.col("size") - F.col("place")) * (100 + SIMILAR) / SIMILAR + 1e-6) - F.col("size"))
+
+
+def _across(entries: DataFrame) -> DataFrame:
+    """(a, b, size_a, size_b) for each shingle that two classes of different components share, if they may be similar.
+
+    Classes of a shingle are split by size, then into blocks.  Each pair of
+    blocks is joined by itself, so no task holds all classes of a shingle.
+    Those of its largest component are only paired with others.
+    """
+    cell = ["key", "band"]
+    roots = entries.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
+    split = cut(entries.join(roots.where("roots > 1"), "key").withColumn("apart", F.col("root") != F.col("main")).drop("main", "roots", "place"))
+    # Similar sets differ in size by less than a factor of two, so a larger one lies in the same band or the next.
+    larger = split.withColumn("band", F.length(F.bin("size")))
+    most = F.least("reach", F.floor(F.col("size") * 100 / SIMILAR + 1e-6))
+    smaller = split.where("reach >= size").withColumn("band", F.explode(F.array_distinct(F.array(F.length(F.bin("size")), F.length(F.bin(most))))))
+
+    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
+        least = left.groupBy(*cell).agg(F.min("size").alias("least"), F.ceil(F.count("*") / BLOCK).alias("lefts"))
+        right = right.join(least, cell).where("reach >= least")
+        blocks = right.groupBy(*cell).agg(F.first("lefts").alias("lefts"), F.ceil(F.count("*") / BLOCK).alias("rights"))
+        own, every = F.xxhash64("set"), lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+        a = left.join(blocks, cell).select(*cell, F.pmod(own, "lefts").alias("left"), every("rights").alias("right"), *(F.col(name).alias(f"{name}_a") for name in ("set", "size", "root", "reach")))
+        b = right.drop("lefts").join(blocks, cell).select(*cell, every("lefts").alias("left"), F.pmod(own, "rights").alias("right"), *(F.col(name).alias(f"{name}_b") for name in ("set", "size", "root", "reach")))
+        fits = f"root_a <> root_b and (size_a < size_b or size_a = size_b and set_a < set_b) and size_b <= reach_a and size_a <= reach_b and 100 * size_a >= {SIMILAR} * size_b"
+        return a.join(b, [*cell, "left", "right"]).where(fits).select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "size_a", "size_b")
+
+    return joined(smaller.where("apart"), larger).unionByName(joined(smaller.where("not apart"), larger.where("apart")))
+
+
 def _unconnected(many: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs (a, b) worth comparing among classes that share frequent shingles and lie in different components so far.
 
@@ -223,23 +262,11 @@ def _unconnected(many: DataFrame, found: DataFrame) -> DataFrame:
         for batch in batches:
             for value in batch.column("many"):
                 own = np.frombuffer(value.as_buffer(), ENTRY)
-                yield pa.record_batch([pa.array(own[name].astype(np.int64)) for name in ("key", "set", "size")], ["key", "set", "size"])
+                yield pa.record_batch([pa.array(own[name].astype(np.int64)) for name in ENTRY.names], list(ENTRY.names))
 
-    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in batch.column("members").to_pylist():
-                size, own, root = np.array(sorted((m["size"], m["set"], m["root"]) for m in group), np.int64).reshape(-1, 3).T
-                for k in range(len(own) - 1):
-                    rest = np.flatnonzero((root[k + 1 :] != root[k]) & (100 * size[k] >= SIMILAR * size[k + 1 :])) + k + 1
-                    first = (pa.array(np.full(len(rest), side[k])) for side in (own, size))
-                    yield pa.record_batch([*first, pa.array(own[rest]), pa.array(size[rest])], ["a", "size_a", "b", "size_b"])
-
-    rows = many.select("many").mapInArrow(members, "key long, set long, size long")
-    rooted = rows.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
-    split = rooted.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one <> other").select("key")
-    members_of = rooted.join(split, "key").groupBy("key").agg(F.collect_list(F.struct("size", "set", "root")).alias("members"))
-    pairs = members_of.select("members").mapInArrow(across, "a long, size_a long, b long, size_b long")
-    return pairs.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared")).where(_enough(F.col("shared"))).select("a", "b")
+    rows = many.select("many").mapInArrow(members, "key long, set long, size long, place long")
+    rooted = _reaching(rows).join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    return _across(rooted).groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared")).where(_enough(F.col("shared"))).select("a", "b")
 
 
 class Joined(NamedTuple):

@@ -81,6 +81,25 @@ def test_near_duplicates_match_brute_force(docs):
     assert sorted(kept) == sorted({root[doc] for doc in sets})
 
 
+def test_pages_of_one_template_form_no_pairs(spark):
+    """3000 pages of 100 shingles, of which the last 80 are the same everywhere."""
+    pages = spark.range(3000).select(F.col("id").alias("set"), F.col("id").alias("root"), F.lit(100).cast("long").alias("size"), F.explode(F.sequence(F.lit(20).cast("long"), F.lit(25).cast("long"))).alias("place"))
+    assert near_duplicates._across(near_duplicates._reaching(pages.withColumn("key", F.col("place")))).count() == 0
+
+
+def test_frequent_shingles_lead_to_all_similar_sets(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rng = random.Random(8)
+    sets = [sorted(rng.sample(range(70), rng.randint(45, 68))) for _ in range(150)]
+    entries = np.array([(key, k, len(own), place) for k, own in enumerate(sets) for place, key in enumerate(own[: len(own) - -(-75 * len(own) // 100) + 1])], near_duplicates.ENTRY)
+    many = spark.createDataFrame([(bytearray(entries.tobytes()),)], "many binary")
+    root = {k: k % 7 for k in range(0, 150, 2)}
+    found = near_duplicates._unconnected(many, spark.createDataFrame(list(root.items()), "node long, root long")).collect()
+    similar = {(a, b) for a, b in combinations(range(150), 2) if 100 * len({*sets[a]} & {*sets[b]}) >= 75 * len({*sets[a]} | {*sets[b]}) and root.get(a, a) != root.get(b, b)}
+    assert similar and similar <= {(min(r), max(r)) for r in found}
+    assert len(found) == len(set(found))
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = [(k, [float(x) for x in rng.integers(-3, 4, 4) / 8]) for k in range(300)]
