@@ -4,9 +4,8 @@ from candlewick.functions.columns import (
     band,
     first_token,
     nan_to_null,
-    null_safe_key,
     ratio,
     week_end,
 )
 
-__all__ = ["band", "first_token", "nan_to_null", "null_safe_key", "ratio", "week_end"]
+__all__ = ["band", "first_token", "nan_to_null", "ratio", "week_end"]

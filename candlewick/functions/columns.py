@@ -39,8 +39,3 @@ def week_end(ts: str | Column) -> Column:
     """The Sunday closing the Monday-to-Sunday week that holds ts (UTC date)."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.next_day(F.date_sub(F.to_date(c), 1), "Sun")
-
-
-def null_safe_key(col: str) -> Column:
-    """A join key that treats NULL as an ordinary value (for the NULL exchange)."""
-    return F.coalesce(F.col(col), F.lit("\u0000"))

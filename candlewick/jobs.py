@@ -16,12 +16,12 @@ from candlewick import schemas
 from candlewick.operators import indicators as ind
 from candlewick.operators import rules
 from candlewick.operators.resample import rebucket_days, weekly_bars
-from candlewick.plans import alerts, audits, crypto, research, screens
+from candlewick.plans import alerts, audits, crypto, research, screens, vintages
 from candlewick.plans import equity as eqp
 from candlewick.session import input_path, run_folder, table_path
 from candlewick.sources import equity, pairs, quotes, ticks, watchlist
 from candlewick.sources.store import BarStore
-from candlewick.sources.tables import read_input, replace_partition, write_table
+from candlewick.sources.tables import clear_partitions, read_input, replace_partition, write_table
 from candlewick.streaming.loaders import stream_equity_bars, stream_pair_history
 from candlewick.streaming.screen import read_signals, stream_incremental_screen
 from candlewick.streaming.ticks import drain_open_bars, finished_bars, stream_latest_prices, stream_minute_bars
@@ -293,6 +293,9 @@ def daily_weekly_latest(spark: SparkSession, root: str, as_of=None) -> DataFrame
 # ---------------------------------------------------------------- screens
 
 def _publish_screen(spark: SparkSession, run: screens.ScreenRun, preset: rules.Preset) -> dict:
+    if run.as_of is None:  # no bar was ever loaded: there is no day to publish
+        nothing = {"signals": run.signals, "digest": run.digest, "rejected": run.rejected}
+        return {name: rows.where(F.lit(False)) for name, rows in nothing.items()}
     part = {"screen": preset.screen, "as_of": run.as_of}
     signals = replace_partition(run.signals, table_path(spark, "signals"), **part)
     digest = alerts.digests(signals, run.universe, preset, ["as_of"])
@@ -383,21 +386,35 @@ def signal_lists_crypto(spark: SparkSession, root: str, as_of=None) -> DataFrame
 
 
 def _equity_range(spark: SparkSession, root: str, date_from, date_to):
-    bars = clean_equity_bars(spark, root)
+    """The given range, or all days that any fetched bar is dated."""
     if date_from is None or date_to is None:
-        span = bars.select(F.min(F.to_date("ts")).alias("a"), F.max(F.to_date("ts")).alias("b")).first()
+        span = raw_equity_bars(spark, root).select(F.min("ts").alias("a"), F.max("ts").alias("b")).first()
         date_from = date_from or span["a"]
         date_to = date_to or span["b"]
-    return bars, screens.as_date(date_from), screens.as_date(date_to)
+    return screens.as_date(date_from), screens.as_date(date_to)
 
 
 def screen_backfill(spark: SparkSession, root: str, date_from=None, date_to=None) -> DataFrame:
-    """The equity screen replayed for every trading day of a range, written by screen and day."""
-    bars, date_from, date_to = _equity_range(spark, root, date_from, date_to)
+    """The equity screen replayed for every trading day of a range, written by screen and day.
+
+    Days of the range that no longer match anything are emptied, so a replay
+    on restated bars withdraws what an earlier one had published.
+    """
+    date_from, date_to = _equity_range(spark, root, date_from, date_to)
+    bars = clean_equity_bars(spark, root).persist()
     out = screens.equity_backfill(bars, equity_universe(spark, root), date_from, date_to)
-    written = write_table(out, table_path(spark, "signals_backfill"), SCREEN_PARTITIONS, dynamic=True)
-    days = F.col("as_of").between(F.lit(date_from), F.lit(date_to))
-    return written.where((F.col("screen") == "equity") & days).select("screen", "as_of", "rule", "symbol", "ts")
+    path = table_path(spark, "signals_backfill")
+    written = write_table(out, path, SCREEN_PARTITIONS, dynamic=True)
+    bars.unpersist()
+    clear_partitions(written, path, "as_of", date_from, date_to, screen="equity")
+    return written.select("screen", "as_of", "rule", "symbol", "ts")
+
+
+def alert_audit(spark: SparkSession, root: str, date_from=None, date_to=None) -> DataFrame:
+    """Which equity alerts the data known on each day gave, and which of them today's data supports."""
+    date_from, date_to = _equity_range(spark, root, date_from, date_to)
+    raw = raw_equity_bars(spark, root)
+    return vintages.alert_audit(raw, equity.clean_bars(raw), equity_universe(spark, root), date_from, date_to)
 
 
 def alert_digest_history(spark: SparkSession, root: str, date_from=None, date_to=None) -> DataFrame:
@@ -523,6 +540,21 @@ def signal_forward_returns(spark: SparkSession, root: str) -> DataFrame:
     return research.signal_forward_returns(clean_equity_bars(spark, root))
 
 
+def rule_threshold_sweep(spark: SparkSession, root: str, thresholds=research.THRESHOLDS) -> DataFrame:
+    """How often each rule fires at a range of thresholds, and how prices moved afterwards."""
+    return research.threshold_sweep(clean_equity_bars(spark, root), thresholds)
+
+
+def alert_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """What buying on every equity alert is worth on each later day, per rule."""
+    return research.alert_portfolio(clean_equity_bars(spark, root), equity_universe(spark, root))
+
+
+def alert_edge(spark: SparkSession, root: str, horizons=research.EDGE_HORIZONS) -> DataFrame:
+    """Later returns of alerted symbols against the whole watchlist's from the same day."""
+    return research.alert_edge(clean_equity_bars(spark, root), equity_universe(spark, root), horizons)
+
+
 # ---------------------------------------------------------------- streams
 
 def _work(spark: SparkSession, name: str, work: str | None) -> str:
@@ -574,7 +606,6 @@ def incremental_screen(spark: SparkSession, root: str, work: str | None = None)
     """The streaming equity screen; returns every signal appended so far."""
     folder = _work(spark, "incremental_screen", work)
     stream_incremental_screen(
-        spark, input_path(root, "equity_bars"), equity_universe(spark, root), f"{folder}/state",
-        f"{folder}/signals", f"{folder}/checkpoint",
+        spark, input_path(root, "equity_bars"), equity_universe(spark, root), f"{folder}/signals", f"{folder}/checkpoint"
     )
     return read_signals(spark, f"{folder}/signals")

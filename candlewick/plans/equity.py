@@ -51,10 +51,11 @@ def daily_indicators(
     sma_spans: Sequence[int] = SPANS,
     ema_spans: Sequence[int] = SPANS,
     rsi_n: int = RSI_N,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Each bar with its price, SMA and EMA of the given spans and RSI."""
+    """Each bar with its price, SMA and EMA of the given spans and RSI, and the columns to ``keep``."""
     keys = list(keys)
-    df = bars.select(*keys, "ts", F.col(price).alias("price"))
+    df = bars.select(*keys, "ts", F.col(price).alias("price"), *keep)
     for n in sma_spans:
         df = ind.sma(df, keys, "ts", "price", n, f"sma_{n}")
     df = ind.rsi(df, keys, "ts", "price", rsi_n, "rsi")
@@ -171,10 +172,12 @@ def weekly_as_of_bar(daily: DataFrame, keys: Sequence[str] = KEYS, close: str =
     return out.drop(*helpers)
 
 
-def flagged_bars(bars: DataFrame, preset: rules.Preset = rules.EQUITY, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Every bar with the indicators the rules read and one flag per rule."""
+def flagged_bars(
+    bars: DataFrame, preset: rules.Preset = rules.EQUITY, keys: Sequence[str] = KEYS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Every bar with the indicators the rules read, one flag per rule and the columns to ``keep``."""
     keys = list(keys)
-    daily = daily_indicators(bars, keys=keys, sma_spans=(), ema_spans=(50, 200))
+    daily = daily_indicators(bars, keys=keys, sma_spans=(), ema_spans=(50, 200), keep=keep)
     daily = rules.with_bar_no(daily, keys)
     if "weekly_stochRSI" in preset.rules:
         daily = weekly_as_of_bar(daily, keys)

@@ -38,8 +38,10 @@ def latest_date(df: DataFrame, column: str = "ts") -> dt.date | None:
     return df.select(F.max(F.to_date(column)).alias("d")).first()["d"]
 
 
-def as_date(value) -> dt.date:
-    """A date from a date, a datetime or an ISO string."""
+def as_date(value) -> dt.date | None:
+    """A date from a date, a datetime or an ISO string; None, the latest date of an empty table, stays."""
+    if value is None:
+        return None
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -128,15 +130,29 @@ def exchange_screen(
     )
 
 
-def _calendar(days: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
-    """Distinct days in range."""
-    return days.where(F.col("as_of").between(F.lit(date_from), F.lit(date_to))).distinct()
+#: Days up to which a calendar is sent to every task (about three centuries).
+BROADCAST_DAYS = 100_000
 
 
-def _spread_over_days(flag_rows: DataFrame, calendar: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
-    """Each bar's rows hold for the days from its date until the symbol's next bar."""
-    first = F.greatest(F.to_date("ts"), F.lit(date_from))
-    last = F.least(F.coalesce(F.date_sub(F.to_date("_next_ts"), 1), F.lit(date_to)), F.lit(date_to))
+def trading_days(bars: DataFrame, date_from: dt.date | None, date_to: dt.date | None) -> DataFrame:
+    """Distinct days (as_of) in range on which any series has a bar; none without a range."""
+    if date_from is None or date_to is None:
+        return bars.where(F.lit(False)).select(F.to_date("ts").alias("as_of"))
+    days = bars.where(eqp.day_range(date_from, date_to)).select(F.to_date("ts").alias("as_of")).distinct()
+    return F.broadcast(days) if (date_to - date_from).days < BROADCAST_DAYS else days
+
+
+def spread_over_days(
+    flag_rows: DataFrame, calendar: DataFrame, date_from: dt.date | None, date_to: dt.date | None,
+    shown: F.Column | None = None, until: F.Column | None = None,
+) -> DataFrame:
+    """Each row once for every calendar day from ``shown`` to before ``until``.
+
+    By default, a bar's rows hold from its date until the symbol's next bar.
+    """
+    start, end = (F.lit(day).cast("date") for day in (date_from, date_to))
+    first = F.greatest(F.to_date("ts") if shown is None else shown, start)
+    last = F.least(F.date_sub(F.to_date("_next_ts") if until is None else until, 1), end)
     days = F.when(first <= last, F.sequence(first, last))
     spread = flag_rows.withColumn("as_of", F.explode(days))
     return spread.join(calendar, "as_of", "left_semi")
@@ -148,12 +164,12 @@ def equity_backfill(
     """The equity screen of every trading day in [date_from, date_to], no look-ahead."""
     date_from, date_to = as_date(date_from), as_date(date_to)
     hist = eqp.history(bars, date_to, start)
-    calendar = _calendar(hist.select(F.to_date("ts").alias("as_of")), date_from, date_to)
+    calendar = trading_days(hist, date_from, date_to)
     listed = hist.join(universe.select("symbol"), "symbol", "left_semi")
     flagged = eqp.flagged_bars(listed, rules.EQUITY)
     flagged = flagged.withColumn("_next_ts", F.lead("ts").over(Window.partitionBy("symbol").orderBy("ts")))
     rows = rules.matches(flagged, ["symbol", "ts", "_next_ts"], rules.EQUITY)
-    spread = _spread_over_days(rows, calendar, date_from, date_to)
+    spread = spread_over_days(rows, calendar, date_from, date_to)
     return spread.select(F.lit("equity").alias("screen"), "as_of", "rule", "symbol", "ts")
 
 
@@ -162,13 +178,13 @@ def crypto_backfill(
 ) -> DataFrame:
     """The crypto screen of every day in range, each day on its own capped history."""
     date_from, date_to = as_date(date_from), as_date(date_to)
-    usd = crypto.index_market(crypto_bars).where(F.to_date("ts") <= F.lit(date_to))
-    calendar = _calendar(usd.select(F.to_date("ts").alias("as_of")), date_from, date_to)
+    usd = crypto.index_market(crypto_bars).where(eqp.day_range(end=date_to))
+    calendar = trading_days(usd, date_from, date_to)
     listed = usd.join(universe.select("symbol"), "symbol", "left_semi")
     flagged = crypto.capped_flags(listed, ["symbol"], cap)
     flagged = flagged.withColumn("_next_ts", F.lead("ts").over(Window.partitionBy("symbol").orderBy("ts")))
     rows = rules.matches(flagged, ["symbol", "ts", "_next_ts"], rules.CRYPTO)
-    spread = _spread_over_days(rows, calendar, date_from, date_to)
+    spread = spread_over_days(rows, calendar, date_from, date_to)
     return spread.select(F.lit("crypto").alias("screen"), "as_of", "rule", "symbol", "ts")
 
 

@@ -2,7 +2,9 @@
 
 A response is good when it parses as JSON, ``Response`` is ``Success`` and
 ``Data.Data`` is an array.  Bodies are read with ``from_json`` against a
-declared schema (a cut-off body gives NULL fields instead of an error).  Each
+declared schema (a cut-off body gives NULL fields instead of an error), as one
+field of an object that a mark closes: ``from_json`` stops reading after the
+object, so only the mark tells a whole body from one with text behind it.  Each
 element is a bar at its epoch second; elements with every number 0 are
 pre-listing placeholders.
 """
@@ -18,6 +20,7 @@ BAR_VALUES = ["open", "high", "low", "close", "volume_from", "volume_to"]
 
 
 RESPONSE = f"struct<Response: string, Message: string, Data: struct<Data: array<{schemas.HISTORY_BAR}>>>"
+CLOSED = "end of response"
 
 
 def parse_responses(history: DataFrame) -> DataFrame:
@@ -25,16 +28,15 @@ def parse_responses(history: DataFrame) -> DataFrame:
 
     ``from_json`` reads the body against the declared response schema; a
     payload is good when ``Response`` is 'Success' and ``Data.Data`` came out
-    as an array.  Only a bad payload is parsed again with ``try_parse_json``,
-    to tell a body that is not JSON at all from a vendor error response.
+    as an array.  A body that is not one JSON value, because it is cut off or
+    goes on behind it, is 'unparseable'.
     """
-    doc = F.col("_doc")
-    good = F.coalesce(doc["Response"] == "Success", F.lit(False)) & doc["Data"]["Data"].isNotNull()
-    reason = F.when(good, F.lit(None).cast("string")).when(
-        F.try_parse_json("payload").isNull(), F.lit("unparseable")
-    ).otherwise(F.lit("error_response"))
+    doc, whole = F.col("_doc.body"), F.coalesce(F.col(f"_doc.`{CLOSED}`"), F.lit(False))
+    good = whole & F.coalesce(doc["Response"] == "Success", F.lit(False)) & doc["Data"]["Data"].isNotNull()
+    reason = F.when(~whole, F.lit("unparseable")).when(~good, F.lit("error_response"))
+    closed = F.concat(F.lit('{"body":'), "payload", F.lit(f',"{CLOSED}":true}}'))
     return (
-        history.withColumn("_doc", F.from_json("payload", RESPONSE))
+        history.withColumn("_doc", F.from_json(closed, f"struct<body: {RESPONSE}, `{CLOSED}`: boolean>"))
         .withColumn("reason", reason)
         .withColumn("message", F.when(F.col("reason") == "error_response", doc["Message"]))
         .withColumn("bars", F.when(good, doc["Data"]["Data"]))

@@ -46,6 +46,20 @@ def write_table(
     return spark.read.schema(df.schema).parquet(path)
 
 
+def clear_partitions(written: DataFrame, path: str, day: str, date_from, date_to, **values: str) -> None:
+    """Empty the days in range that the table at ``path`` holds rows of but ``written`` does not.
+
+    ``written`` is what a dynamic overwrite has just put there.  The days of a
+    range are bounded by the calendar, and only the stale ones are listed.
+    """
+    stored = written.sparkSession.read.schema(written.schema).parquet(path)
+    for name, value in values.items():
+        stored = stored.where(F.col(name) == value)
+    held = stored.where(F.col(day).between(F.lit(date_from).cast("date"), F.lit(date_to).cast("date"))).select(day).distinct()
+    for row in held.join(written.select(day).distinct(), day, "left_anti").collect():
+        replace_partition(written.where(F.lit(False)), path, **values, **{day: row[day]})
+
+
 def replace_partition(df: DataFrame, path: str, **values: str) -> DataFrame:
     """Make ``df`` the whole content of one partition of the table at ``path`` and return what was written.
 

@@ -6,125 +6,74 @@ when its symbol is listed, it passes validation, no version of its
 symbol; restatements and out-of-order late bars are ignored, because an alert
 once sent cannot be taken back.
 
-Per-symbol state lives in two stored tables tagged with the micro-batch id
-that wrote them: the keys that arrived and the bars that were accepted.  A
-micro-batch reads only state written by earlier batches, so replaying it after
-a failure or a restart reproduces the same decisions and overwrites its own
-output partitions: no loss, no duplicates, and the result does not depend on
-where the stream was cut into micro-batches.
-
-The rules for the new bars are evaluated over the accepted history of the
-symbols they touch, with the same batch plan as the screen, so no bar after
-the judged one is ever seen.
+Spark keeps each symbol's running indicators as keyed state in the stream's
+checkpoint, so a micro-batch reads its own bars and nothing older.  Offsets,
+state and the sink's log advance together: a restart continues where the last
+complete micro-batch ended, without loss or duplicates, and the result does not
+depend on where the stream was cut.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from candlewick import schemas
+from candlewick.functions import week_end
 from candlewick.operators import rules
-from candlewick.plans import equity as eqp
 from candlewick.sources import equity
-from candlewick.streaming.common import exists, read_stream, run_available
+from candlewick.streaming.common import keyed_state, read_stream, run_available
+from candlewick.streaming.series import Series
 
-BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "adj_close", "volume", "fetched_at"]
+SIGNALS = "screen string, rule string, symbol string, ts timestamp"
 
 
-def accept(batch: DataFrame, prior_keys: DataFrame, prior_last: DataFrame) -> DataFrame:
-    """Add ``first_arrival`` and ``accepted`` to a batch of listed, cleaned and validated versions.
+class NewBarAlerts(StatefulProcessor):
+    """Accepts a symbol's bar versions in order of arrival and tests the rules on each accepted bar."""
 
-    The latest accepted ts before a version is the greatest ts among earlier
-    candidates (valid first arrivals) and the stored state; a candidate that
-    was itself refused is older than that maximum anyway, so no recursion is
-    needed.
-    """
-    arrival = Window.partitionBy("symbol", "ts").orderBy("fetched_at")
-    seen = prior_keys.select("symbol", "ts", F.lit(True).alias("_seen"))
-    out = batch.join(seen, ["symbol", "ts"], "left").join(prior_last, "symbol", "left")
-    out = out.withColumn(
-        "first_arrival", (F.row_number().over(arrival) == 1) & F.col("_seen").isNull()
-    )
-    candidate = F.col("first_arrival") & F.col("reason").isNull()
-    order = Window.partitionBy("symbol").orderBy("fetched_at", "ts").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.greatest(F.col("_last_ts"), F.max(F.when(candidate, F.col("ts"))).over(order))
-    out = out.withColumn("accepted", candidate & (before.isNull() | (F.col("ts") > before)))
-    return out.drop("_seen", "_last_ts")
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("series", "arrivals string, series string")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        arrivals, text = self.state.get() if self.state.exists() else ("[null, []]", None)
+        last, refused = json.loads(arrivals)
+        series = Series(rules.EQUITY, text)
+        for r in sorted(rows, key=lambda r: (r.fetched_at, r.ts)):
+            # Days up to the last accepted one are closed; of later ones, only refused first versions need remembering.
+            if (last is not None and r.micros <= last) or r.micros in refused:
+                continue
+            if r.rejected:
+                refused.append(r.micros)
+                continue
+            last, refused = r.micros, [ts for ts in refused if ts > r.micros]
+            for rule in series.push(r.price, r.week):
+                yield Row(screen=rules.EQUITY.screen, rule=rule, symbol=key[0], ts=r.ts)
+        self.state.update((json.dumps([last, refused]), series.dump()))
+
+    def close(self) -> None:
+        pass
 
 
 def stream_incremental_screen(
-    spark: SparkSession,
-    source: str,
-    universe: DataFrame,
-    state_path: str,
-    signals_path: str,
-    checkpoint: str,
-    files_per_batch: int | None = None,
+    spark: SparkSession, source: str, universe: DataFrame, signals_path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
-    """Run the incremental screen over the bar stream at ``source``."""
-    keys_path, bars_path = f"{state_path}/arrived", f"{state_path}/accepted"
-    listed = universe.select("symbol").distinct()
+    """Run the incremental screen over the bar stream at ``source``; matches are appended to ``signals_path``."""
     stream = read_stream(spark, source, schemas.EQUITY_BARS, files_per_batch)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        cleaned = equity.validate(equity.clean_values(batch.join(listed, "symbol", "left_semi")))
-        cleaned = cleaned.withColumn("bucket", symbol_bucket()).persist()
-        # At most BUCKETS small integers: the state partitions this batch can touch.
-        buckets = [r["bucket"] for r in cleaned.select("bucket").distinct().collect()]
-        prior_keys = _prior(spark, keys_path, KEY_SCHEMA, batch_id, buckets)
-        prior_bars = _prior(spark, bars_path, BARS_SCHEMA, batch_id, buckets)
-        prior_last = prior_bars.groupBy("symbol").agg(F.max("ts").alias("_last_ts"))
-        decided = accept(cleaned, prior_keys, prior_last).persist()
-        _write_batch(decided.where("first_arrival").select("symbol", "ts", "bucket"), keys_path, batch_id)
-        _write_batch(decided.where("accepted").select(*BAR_COLUMNS, "bucket"), bars_path, batch_id)
-        new_bars = _prior(spark, bars_path, BARS_SCHEMA, batch_id + 1, buckets).where(F.col("batch_id") == batch_id)
-        touched = new_bars.select("symbol").distinct()
-        history = prior_bars.join(touched, "symbol", "left_semi").select(*BAR_COLUMNS).unionByName(
-            new_bars.select(*BAR_COLUMNS)
-        )
-        flagged = eqp.flagged_bars(history, rules.EQUITY)
-        fresh = flagged.join(new_bars.select("symbol", "ts"), ["symbol", "ts"], "left_semi")
-        signals = rules.matches(fresh, ["symbol", "ts"], rules.EQUITY).select(
-            F.lit("equity").alias("screen"), "rule", "symbol", "ts", symbol_bucket().alias("bucket")
-        )
-        _write_batch(signals, signals_path, batch_id)
-        decided.unpersist()
-        cleaned.unpersist()
-
-    run_available(stream.writeStream.foreachBatch(step), checkpoint, "incremental_screen")
-
-
-BUCKETS = 64
-KEY_SCHEMA = "symbol string, ts timestamp, bucket int, batch_id long"
-BARS_SCHEMA = schemas.EQUITY_BARS + ", bucket int, batch_id long"
-
-
-def symbol_bucket() -> F.Column:
-    return F.pmod(F.xxhash64("symbol"), F.lit(BUCKETS)).cast("int")
-
-
-def _prior(spark: SparkSession, path: str, schema: str, batch_id: int, buckets: list[int]) -> DataFrame:
-    """State of the given buckets written by micro-batches before ``batch_id``.
-
-    State is partitioned by (bucket, batch_id), so both filters prune folders.
-    """
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where(F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id))
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; a replay of the batch overwrites only its own folders."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "batch_id")
-        .parquet(path)
+    listed = stream.join(universe.select("symbol").distinct(), "symbol", "left_semi")
+    week = F.floor(F.datediff(week_end("ts"), F.lit("1970-01-04").cast("date")) / 7).cast("long")
+    versions = equity.validate(equity.clean_values(listed)).select(
+        "symbol", "ts", "fetched_at", F.unix_micros("ts").alias("micros"), F.col("adj_close").alias("price"),
+        week.alias("week"), F.col("reason").isNotNull().alias("rejected"),
     )
+    signals = versions.groupBy("symbol").transformWithState(NewBarAlerts(), SIGNALS, "Append", "None")
+    with keyed_state(spark):
+        run_available(signals.writeStream.outputMode("append").format("parquet").option("path", signals_path), checkpoint, "incremental_screen")
 
 
 def read_signals(spark: SparkSession, signals_path: str) -> DataFrame:
-    schema = "screen string, rule string, symbol string, ts timestamp, bucket int, batch_id long"
-    return spark.read.schema(schema).parquet(signals_path).select("screen", "rule", "symbol", "ts")
+    """Every signal appended so far."""
+    return spark.read.schema(SIGNALS).parquet(signals_path)

@@ -129,6 +129,16 @@ def test_payload_decode_latest_fetch_wins_and_bad_payloads_quarantined(spark):
     assert [(r["ts"].day, r["n_payloads"], r["final_close"]) for r in revisions] == [(3, 2, 11.5)]
 
 
+def test_payloads_with_text_behind_their_object_are_unparseable(spark):
+    """Stored bodies that were glued together or cut off; made up for the test."""
+    good = payload([bar(1, 5.0)])
+    bodies = [good, f" {good}\n", good + " x", good + good, good + "}", good[:-3], "", "[]", '{"Response": "Error", "Message": "m", "Data": "none"}']
+    hist = spark.createDataFrame([(k, body) for k, body in enumerate(bodies)], "fetch_id long, payload string")
+    found = pairs.parse_responses(hist).orderBy("fetch_id").collect()
+    assert [r.reason for r in found] == [None, None, *["unparseable"] * 5, "error_response", "error_response"]
+    assert [len(r.bars or []) for r in found[:3]] == [1, 1, 0] and found[-1].message == "m"
+
+
 def test_spot_quotes_prices_and_quarantine(spark):
     # Spot responses made up for the test, including a truncated and an error body.
     rows = [

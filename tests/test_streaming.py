@@ -1,6 +1,8 @@
 """Streams equal their batch jobs across micro-batch splits and a restart."""
 
+import datetime as dt
 import os
+import random
 import tempfile
 
 import pandas as pd
@@ -10,9 +12,10 @@ from candlewick import jobs
 from candlewick.operators import rules
 from candlewick.plans import equity as eqp
 from candlewick.sources import pairs, ticks
-from candlewick.sources.store import BarStore, CryptoBarStore
+from candlewick.sources.store import CryptoBarStore
 from candlewick.streaming import loaders, screen
 from candlewick.streaming import ticks as tick_stream
+from candlewick.streaming.series import Series
 
 
 def feed_files(df: pd.DataFrame, order: str, parts: int, folder: str, first: int, last: int) -> None:
@@ -94,6 +97,15 @@ def test_tick_streams_equal_batch(spark, small_root):
     assert rows(latest) == rows(jobs.latest_tick_quotes(spark, small_root), latest.columns)
 
 
+def firm(signals, bars):
+    """Signals without those of weeks whose K / D lies on an end of its band, where the last digit decides."""
+    edge = F.least(*(F.abs(F.try_divide("week_k", "week_d") - end) for end in (0.8, 1.2)))
+    ties = {(r.symbol, r.ts) for r in eqp.flagged_bars(bars).where(edge < 1e-9).collect()}
+    found = sorted((r.rule, r.symbol, r.ts) for r in signals.collect())
+    assert len(found) == len(set(found))
+    return [x for x in found if x[0] != "weekly_stochRSI" or x[1:] not in ties]
+
+
 def test_incremental_screen_law_without_late_or_restated_bars(spark, small_root):
     bars = jobs.clean_equity_bars(spark, small_root)
     universe = jobs.equity_universe(spark, small_root)
@@ -101,12 +113,11 @@ def test_incremental_screen_law_without_late_or_restated_bars(spark, small_root)
     work = fresh()
     src = os.path.join(work, "in")
     feed_files(tidy, "fetched_at", 5, src, 0, 2)
-    screen.stream_incremental_screen(spark, src, universe, f"{work}/state", f"{work}/signals", f"{work}/ckpt", 1)
+    screen.stream_incremental_screen(spark, src, universe, f"{work}/signals", f"{work}/ckpt", 1)
     feed_files(tidy, "fetched_at", 5, src, 2, 5)
-    screen.stream_incremental_screen(spark, src, universe, f"{work}/state", f"{work}/signals", f"{work}/ckpt", 1)
+    screen.stream_incremental_screen(spark, src, universe, f"{work}/signals", f"{work}/ckpt", 1)
     got = screen.read_signals(spark, f"{work}/signals")
-    want = eqp.rule_signal_history(bars.join(universe, "symbol", "left_semi"), rules.EQUITY)
-    assert rows(got) == rows(want, got.columns)
+    assert firm(got, bars) == firm(eqp.rule_signal_history(bars.join(universe, "symbol", "left_semi")), bars)
 
 
 def test_incremental_screen_ignores_restatements_and_late_bars(spark, small_root):
@@ -115,13 +126,44 @@ def test_incremental_screen_ignores_restatements_and_late_bars(spark, small_root
     whole = raw.toPandas()
     work_a, work_b = fresh(), fresh()
     feed_files(whole, "fetched_at", 1, f"{work_a}/in", 0, 1)
-    screen.stream_incremental_screen(spark, f"{work_a}/in", universe, f"{work_a}/state", f"{work_a}/signals", f"{work_a}/ckpt")
+    screen.stream_incremental_screen(spark, f"{work_a}/in", universe, f"{work_a}/signals", f"{work_a}/ckpt")
     feed_files(whole, "fetched_at", 7, f"{work_b}/in", 0, 7)
-    screen.stream_incremental_screen(spark, f"{work_b}/in", universe, f"{work_b}/state", f"{work_b}/signals", f"{work_b}/ckpt", 2)
+    screen.stream_incremental_screen(spark, f"{work_b}/in", universe, f"{work_b}/signals", f"{work_b}/ckpt", 2)
     one = screen.read_signals(spark, f"{work_a}/signals")
     many = screen.read_signals(spark, f"{work_b}/signals")
     assert rows(one) == rows(many)
-    accepted = spark.read.parquet(f"{work_b}/state/accepted")
-    per_symbol = accepted.groupBy("symbol").agg(F.count("*").alias("n"), F.count_distinct("ts").alias("d")).collect()
-    assert all(r["n"] == r["d"] for r in per_symbol)
-    assert isinstance(BarStore(spark, work_a), BarStore)
+    accepted = accepted_bars(spark, whole, universe)
+    assert firm(one, accepted) == firm(eqp.rule_signal_history(accepted), accepted)
+
+
+def accepted_bars(spark, raw, universe):
+    """The bars that a screen which never looks back accepts, picked by a plain loop."""
+    listed = {r["symbol"] for r in universe.collect()}
+    seen, last, kept = set(), {}, []
+    for r in raw.sort_values(["fetched_at", "ts"]).itertuples(index=False):
+        prices = [x for x in (r.open, r.high, r.low, r.close, r.adj_close) if x == x and x is not None]
+        valid = all(x >= 0 for x in prices) and not r.high < r.low
+        if r.symbol in listed and (r.symbol, r.ts) not in seen and valid and (r.symbol not in last or r.ts > last[r.symbol]):
+            last[r.symbol] = r.ts
+            kept.append((r.symbol, r.ts.to_pydatetime(), r.adj_close if r.adj_close == r.adj_close else None))
+        seen.add((r.symbol, r.ts))
+    return spark.createDataFrame(kept, "symbol string, ts timestamp, adj_close double")
+
+
+def test_running_indicators_follow_gaps_flat_runs_and_missing_weeks(spark):
+    rng = random.Random(13)
+    days = [dt.date(2020, 1, 6) + dt.timedelta(days=k) for k in range(900) if k % 7 < 5 and not 300 < k < 330 and rng.random() < 0.97]
+    price, made = 20.0, []
+    for n, day in enumerate(days):
+        price = price if 150 < n < 260 else max(0.5, price * (1 + rng.gauss(0, 0.02)))
+        made.append(("A", dt.datetime(day.year, day.month, day.day), None if n in (0, 40, 41, 400) else 0.0 if n == 500 else price))
+    bars = spark.createDataFrame(made, "symbol string, ts timestamp, adj_close double")
+    state, got = None, set()
+    for _, ts, value in made:
+        series = Series(rules.EQUITY, state)
+        week = (ts.date() - dt.date(1969, 12, 29)).days // 7
+        got |= {(rule, ts) for rule in series.push(value, week)}
+        state = series.dump()
+    want = {(r.rule, r.ts) for r in eqp.rule_signal_history(bars, rules.EQUITY).collect()}
+    assert got == want and {rule for rule, _ in want} == set(rules.EQUITY.rules)
+    assert len(state) < 4000
