@@ -16,18 +16,17 @@ from candlewick import schemas
 from candlewick.operators import indicators as ind
 from candlewick.operators import rules
 from candlewick.operators.resample import rebucket_days, weekly_bars
-from candlewick.plans import alerts, audits, crypto, research, screens, vintages
+from candlewick.operators.resume import in_slices
+from candlewick.plans import alerts, audits, crypto, repair, research, screens, vintages
 from candlewick.plans import equity as eqp
 from candlewick.session import input_path, run_folder, table_path
 from candlewick.sources import equity, pairs, quotes, ticks, watchlist
 from candlewick.sources.store import BarStore
-from candlewick.sources.tables import clear_partitions, read_input, replace_partition, write_table
+from candlewick.sources.tables import read_input, replace_days, replace_partition, write_table
 from candlewick.streaming.loaders import stream_equity_bars, stream_pair_history
 from candlewick.streaming.screen import read_signals, stream_incremental_screen
 from candlewick.streaming.ticks import drain_open_bars, finished_bars, stream_latest_prices, stream_minute_bars
 
-SCREEN_PARTITIONS = ("screen", "as_of")
-
 
 # ---------------------------------------------------------------- inputs
 
@@ -144,6 +143,30 @@ def daily_indicators(spark: SparkSession, root: str) -> DataFrame:
     return write_table(table, table_path(spark, "daily_indicators"))
 
 
+def indicator_repair(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+    """The stored indicator table of the bars fetched before ``cutoff``, repaired with those fetched since.
+
+    ``cutoff`` defaults to the start of the latest bar's month.
+    """
+    raw = raw_equity_bars(spark, root)
+    if cutoff is None:
+        cutoff = raw.select(F.date_trunc("month", F.max("ts")).alias("m")).first()["m"]
+    new = F.col("fetched_at") >= F.lit(cutoff).cast("timestamp")
+    folder = run_folder(spark, "indicator_repair")
+    bars, table = BarStore(spark, f"{folder}/bars"), repair.IndicatorStore(spark, f"{folder}/indicators")
+    bars.replace_bars(*equity.split_current(raw.where(~new)))
+    table.build(bars.bars())
+    changes = repair.merge_changes(bars, raw.where(new))
+    table.repair(changes, bars.bars())
+    return repair.with_status(table.rows(), changes)
+
+
+def minute_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Moving averages and RSI of every crypto market on one-minute bars, whose series outgrow a task."""
+    bars = ticks.tick_bars(trade_ticks(spark, root), "1 minute").withColumn("price", F.col("close"))
+    return in_slices(bars, crypto.MARKET, "bucket_start")
+
+
 def crypto_daily_indicators(spark: SparkSession, root: str) -> DataFrame:
     table = crypto.market_indicators(crypto_bar_table(spark, root))
     return table.select(*crypto.MARKET, *DAILY_COLUMNS[1:])
@@ -403,10 +426,8 @@ def screen_backfill(spark: SparkSession, root: str, date_from=None, date_to=None
     date_from, date_to = _equity_range(spark, root, date_from, date_to)
     bars = clean_equity_bars(spark, root).persist()
     out = screens.equity_backfill(bars, equity_universe(spark, root), date_from, date_to)
-    path = table_path(spark, "signals_backfill")
-    written = write_table(out, path, SCREEN_PARTITIONS, dynamic=True)
+    written = replace_days(out, table_path(spark, "signals_backfill"), date_from, date_to, screen="equity")
     bars.unpersist()
-    clear_partitions(written, path, "as_of", date_from, date_to, screen="equity")
     return written.select("screen", "as_of", "rule", "symbol", "ts")
 
 

@@ -28,6 +28,14 @@ from candlewick.sources import equity
 BUCKETS = 64
 
 
+def symbol_slices(ts: F.Column | None = None, bucket_by: str = "symbol") -> list[F.Column]:
+    """The slice that holds a row: a hash bucket of its symbol and the year of its bar."""
+    return [
+        F.pmod(F.xxhash64(bucket_by), F.lit(BUCKETS)).cast("int").alias("bucket"),
+        F.year(F.col("ts") if ts is None else ts).alias("year"),
+    ]
+
+
 class UpsertTable:
     """A keyed table where the row with the greatest ``winner`` value per key is kept."""
 
@@ -51,10 +59,7 @@ class UpsertTable:
         self.bucket_by = bucket_by
 
     def _slices(self) -> list[F.Column]:
-        return [
-            F.pmod(F.xxhash64(self.bucket_by), F.lit(BUCKETS)).cast("int").alias("bucket"),
-            F.year("ts").alias("year"),
-        ]
+        return symbol_slices(bucket_by=self.bucket_by)
 
     def _write(self, rows: DataFrame, dynamic: bool) -> None:
         writer = rows.select(*self.columns, *self._slices()).write.mode("overwrite")

@@ -46,18 +46,29 @@ def write_table(
     return spark.read.schema(df.schema).parquet(path)
 
 
-def clear_partitions(written: DataFrame, path: str, day: str, date_from, date_to, **values: str) -> None:
-    """Empty the days in range that the table at ``path`` holds rows of but ``written`` does not.
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; a store that cannot answer raises its error."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
-    ``written`` is what a dynamic overwrite has just put there.  The days of a
-    range are bounded by the calendar, and only the stale ones are listed.
+
+def replace_days(df: DataFrame, path: str, date_from, date_to, **values: str) -> DataFrame:
+    """Make ``df`` the whole content of the days in range of a table partitioned by ``values`` and ``as_of``.
+
+    A dynamic overwrite replaces the days that ``df`` has rows of.  Those that
+    the table holds besides are emptied; the calendar bounds their number.
     """
-    stored = written.sparkSession.read.schema(written.schema).parquet(path)
-    for name, value in values.items():
-        stored = stored.where(F.col(name) == value)
-    held = stored.where(F.col(day).between(F.lit(date_from).cast("date"), F.lit(date_to).cast("date"))).select(day).distinct()
-    for row in held.join(written.select(day).distinct(), day, "left_anti").collect():
-        replace_partition(written.where(F.lit(False)), path, **values, **{day: row[day]})
+    spark, stale = df.sparkSession, None
+    if exists(spark, path):
+        stored = spark.read.schema(df.schema).parquet(path).where(F.col("as_of").between(F.lit(date_from).cast("date"), F.lit(date_to).cast("date")))
+        for name, value in values.items():
+            stored = stored.where(F.col(name) == value)
+        stale = {row["as_of"] for row in stored.select("as_of").distinct().collect()}
+    written = write_table(df, path, [*values, "as_of"], dynamic=True)
+    if stale:
+        for day in stale - {row["as_of"] for row in written.select("as_of").distinct().collect()}:
+            replace_partition(written.where(F.lit(False)), path, **values, as_of=day)
+    return written
 
 
 def replace_partition(df: DataFrame, path: str, **values: str) -> DataFrame:
