@@ -7,12 +7,17 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from candlewick.llm.tables import cut
 from candlewick.llm.textbytes import texts
 
 #: Items are counted in so many slots, by hash.
 SLOTS = 1 << 20
 BLOCKS = 256
+#: Most slots of ``commonness``, and bytes of text for each.
+MOST_SLOTS = 1 << 24
+BYTES_A_SLOT = 24
 
 
 def document_frequencies(docs: DataFrame, find: Callable) -> np.ndarray:
@@ -45,3 +50,45 @@ def document_frequencies(docs: DataFrame, find: Callable) -> np.ndarray:
     for row in docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():
         out[row.block] = np.frombuffer(row.counts, np.int64)
     return out.ravel()
+
+
+def commonness(docs: DataFrame, find: Callable) -> np.ndarray:
+    """How common the items of each slot are, from 0 to 255, where 64 is the average.
+
+    Like ``document_frequencies``, but the number of slots grows with the corpus
+    up to ``MOST_SLOTS``, so that items that a few dozen documents share stand
+    out from others in their slot.  A task's count of a slot stops at 255.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slots = min(MOST_SLOTS, max(SLOTS, 1 << (int(size) // BYTES_A_SLOT).bit_length()))
+    block = slots // BLOCKS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(slots, np.uint8)
+        for _, data, offsets in texts(batches):
+            found = find(data, offsets)
+            slot = np.sort(found.doc * slots + (found.hash % np.uint64(slots)).astype(np.int64))
+            slot, seen = np.unique(slot[np.diff(slot, prepend=-1) > 0] % slots, return_counts=True)
+            total[slot] = np.minimum(total[slot] + seen, 255)
+        yield pa.record_batch([pa.array(range(BLOCKS), pa.int32()), pa.array([part.tobytes() for part in total.reshape(BLOCKS, block)])], ["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for key, counts in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
+                total[key] = total.get(key, 0) + np.frombuffer(counts.as_buffer(), np.uint8).astype(np.int32)
+        if total:
+            yield pa.record_batch([pa.array(total, pa.int32()), pa.array([int(x.sum()) for x in total.values()]), pa.array([x.tobytes() for x in total.values()])], ["block", "n", "counts"])
+
+    summed = cut(docs.select("text").mapInArrow(count, "block int, counts binary").repartition("block").mapInArrow(add, "block int, n long, counts binary"))
+    average = max(1.0, (summed.agg(F.sum("n")).first()[0] or 0) / slots)
+
+    def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grades = [np.minimum(64 * np.frombuffer(x.as_buffer(), np.int32) / average, 255).astype(np.uint8).tobytes() for x in batch.column("counts")]
+            yield pa.record_batch([batch.column("block"), pa.array(grades, pa.binary())], ["block", "grades"])
+
+    out = np.zeros((BLOCKS, block), np.uint8)
+    for row in summed.mapInArrow(graded, "block int, grades binary").collect():
+        out[row.block] = np.frombuffer(row.grades, np.uint8)
+    return out.ravel()

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.buckets import PACKED, bucket_count, packed, unpacked
 from candlewick.llm.components import components
-from candlewick.llm.counting import SLOTS, document_frequencies
+from candlewick.llm.counting import commonness
 from candlewick.llm.tables import cut, stored
 from candlewick.llm.textbytes import NOT_SPACE, Words, counted, mix, texts, words
 
@@ -43,6 +43,9 @@ HUBS = 4
 #: Classes of a shingle that are joined with as many others at a time, and entries that are stored in one row.
 BLOCK = 4096
 
+#: 64-bit numbers of a set's sketch, and sets that are sketched at once.
+SKETCH, SKETCHED = 16, 2048
+
 ENTRY = np.dtype([("key", "<u8"), ("set", "<i8"), ("size", "<u4"), ("place", "<u4")])
 
 PAIR = np.dtype([("a", "<i8"), ("b", "<i8"), ("size_a", "<i8"), ("size_b", "<i8")])
@@ -72,21 +75,11 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> Items:
     return Items(doc, total)
 
 
-def rarity_classes(docs: DataFrame) -> np.ndarray:
-    """How common the shingles of each slot are, from 0 to 255, where 64 is the average.
-
-    Other shingles in a slot blur its count, but one that many documents share
-    still comes after most others, and so stays out of prefixes.
-    """
-    seen = document_frequencies(docs, shingles)
-    return np.minimum(64 * seen / max(1.0, seen.mean()), 255).astype(np.uint8)
-
-
 def ordered_sets(data: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each document in the global order, their offsets, and a hash of each set (0: empty)."""
     docs = len(offsets) - 1
     found = shingles(data, offsets)
-    key = (rarity[(found.hash % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (found.hash >> np.uint64(8))
+    key = (rarity[(found.hash % np.uint64(len(rarity))).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (found.hash >> np.uint64(8))
     order = np.lexsort((key, found.doc))
     doc, key = found.doc[order], key[order]
     new = np.ones(len(key), bool)
@@ -100,6 +93,17 @@ def ordered_sets(data: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> t
     return key, bounds, total.view(np.int64)
 
 
+def sketches(key: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row of ``SKETCH`` numbers for each set; each of its shingles flips one of their bits.
+
+    Two sketches differ in no more bits than the sets do in shingles.
+    """
+    docs, bits = len(bounds) - 1, 64 * SKETCH
+    bit = (mix(key) % np.uint64(bits)).astype(np.int64) + np.repeat(np.arange(docs), np.diff(bounds)) * bits
+    odd = np.bincount(bit, minlength=docs * bits).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(docs, bits), axis=1, bitorder="little").view(np.int64)
+
+
 def _prefixes(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Iterator[np.ndarray]:
     """The first shingles of each set, of which linked sets share one."""
     for _, data, offsets in texts(batches):
@@ -245,18 +249,21 @@ def _across(entries: DataFrame) -> DataFrame:
         right = right.join(least, cell).where("reach >= least")
         blocks = right.groupBy(*cell).agg(F.first("lefts").alias("lefts"), F.ceil(F.count("*") / BLOCK).alias("rights"))
         own, every = F.xxhash64("set"), lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-        a = left.join(blocks, cell).select(*cell, F.pmod(own, "lefts").alias("left"), every("rights").alias("right"), *(F.col(name).alias(f"{name}_a") for name in ("set", "size", "root", "reach")))
-        b = right.drop("lefts").join(blocks, cell).select(*cell, every("lefts").alias("left"), F.pmod(own, "rights").alias("right"), *(F.col(name).alias(f"{name}_b") for name in ("set", "size", "root", "reach")))
+        a = left.join(blocks, cell).select(*cell, F.pmod(own, "lefts").alias("left"), every("rights").alias("right"), *(F.col(name).alias(f"{name}_a") for name in ("set", "size", "root", "reach", "sketch")))
+        b = right.drop("lefts").join(blocks, cell).select(*cell, every("lefts").alias("left"), F.pmod(own, "rights").alias("right"), *(F.col(name).alias(f"{name}_b") for name in ("set", "size", "root", "reach", "sketch")))
+        differ = " + ".join(f"bit_count(sketch_a.s{k} ^ sketch_b.s{k})" for k in range(SKETCH))
         fits = f"root_a <> root_b and (size_a < size_b or size_a = size_b and set_a < set_b) and size_b <= reach_a and size_a <= reach_b and 100 * size_a >= {SIMILAR} * size_b"
+        fits += f" and {differ} <= size_a + size_b - 2 * ceil((size_a + size_b) * {SIMILAR} / {100 + SIMILAR} - 1e-6)"
         return a.join(b, [*cell, "left", "right"]).where(fits).select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "size_a", "size_b")
 
     return joined(smaller.where("apart"), larger).unionByName(joined(smaller.where("not apart"), larger.where("apart")))
 
 
-def _unconnected(many: DataFrame, found: DataFrame) -> DataFrame:
+def _unconnected(many: DataFrame, found: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs (a, b) worth comparing among classes that share frequent shingles and lie in different components so far.
 
     Only frequent shingles are counted: pairs that share others were judged before.
+    ``known`` holds the ``sketch`` of each set, which rules out most pairs.
     """
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,7 +273,7 @@ def _unconnected(many: DataFrame, found: DataFrame) -> DataFrame:
 
     rows = many.select("many").mapInArrow(members, "key long, set long, size long, place long")
     rooted = _reaching(rows).join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
-    return _across(rooted).groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared")).where(_enough(F.col("shared"))).select("a", "b")
+    return _across(rooted.join(known, "set")).groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared")).where(_enough(F.col("shared"))).select("a", "b")
 
 
 class Joined(NamedTuple):
@@ -279,14 +286,17 @@ class Joined(NamedTuple):
 def join(docs: DataFrame) -> Joined:
     """Find all links between the documents of ``docs`` (doc_id, text) and the components they form."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rarity = docs.sparkSession.sparkContext.broadcast(rarity_classes(docs))
+    rarity = docs.sparkSession.sparkContext.broadcast(commonness(docs, shingles))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in texts(batches):
-            _, bounds, sets = ordered_sets(data, offsets, rarity.value)
-            yield pa.record_batch([rows.column("doc_id"), rows.column("row"), pa.array(np.diff(bounds)), pa.array(sets, mask=sets == 0)], ["doc_id", "row", "n_shingles", "set"])
-
-    described = cut(docs.withColumn("row", F.xxhash64("doc_id", "text")).mapInArrow(describe, "doc_id long, row long, n_shingles long, set long"))
+        for rows, data, offsets in texts(batches, rows=SKETCHED):
+            key, bounds, sets = ordered_sets(data, offsets, rarity.value)
+            sketch = pa.StructArray.from_arrays([pa.array(part) for part in sketches(key, bounds).T.copy()], names)
+            yield pa.record_batch([rows.column("doc_id"), rows.column("row"), pa.array(np.diff(bounds)), pa.array(sets, mask=sets == 0), sketch], ["doc_id", "row", "n_shingles", "set", "sketch"])
+
+    names = [f"s{k}" for k in range(SKETCH)]
+    kind = f"doc_id long, row long, n_shingles long, set long, sketch struct<{','.join(f'{name}:long' for name in names)}>"
+    described = cut(docs.withColumn("row", F.xxhash64("doc_id", "text")).mapInArrow(describe, kind))
     best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("best")
     classes = described.where("set is not null").groupBy("set").agg(best)
     rows = classes.select("set", "best.row")
@@ -298,7 +308,8 @@ def join(docs: DataFrame) -> Joined:
     roots = components(linked)
     many = candidates.where("many is not null")
     if not many.isEmpty():
-        late = cut(_unconnected(many, roots))
+        known = described.where("set is not null").dropDuplicates(["set"]).select("set", "sketch")
+        late = cut(_unconnected(many, roots, known))
         if not late.isEmpty():
             roots = components(linked.unionByName(links(late, rows, docs, rarity)))
     return Joined(described, classes.join(roots.withColumnRenamed("node", "set"), "set", "left").select("set", "best", F.coalesce("root", "set").alias("root")))

@@ -84,7 +84,8 @@ def test_near_duplicates_match_brute_force(docs):
 def test_pages_of_one_template_form_no_pairs(spark):
     """3000 pages of 100 shingles, of which the last 80 are the same everywhere."""
     pages = spark.range(3000).select(F.col("id").alias("set"), F.col("id").alias("root"), F.lit(100).cast("long").alias("size"), F.explode(F.sequence(F.lit(20).cast("long"), F.lit(25).cast("long"))).alias("place"))
-    assert near_duplicates._across(near_duplicates._reaching(pages.withColumn("key", F.col("place")))).count() == 0
+    same = F.struct(*(F.lit(0).cast("long").alias(f"s{k}") for k in range(near_duplicates.SKETCH)))
+    assert near_duplicates._across(near_duplicates._reaching(pages.withColumn("key", F.col("place"))).withColumn("sketch", same)).count() == 0
 
 
 def test_frequent_shingles_lead_to_all_similar_sets(spark, monkeypatch):
@@ -94,7 +95,10 @@ def test_frequent_shingles_lead_to_all_similar_sets(spark, monkeypatch):
     entries = np.array([(key, k, len(own), place) for k, own in enumerate(sets) for place, key in enumerate(own[: len(own) - -(-75 * len(own) // 100) + 1])], near_duplicates.ENTRY)
     many = spark.createDataFrame([(bytearray(entries.tobytes()),)], "many binary")
     root = {k: k % 7 for k in range(0, 150, 2)}
-    found = near_duplicates._unconnected(many, spark.createDataFrame(list(root.items()), "node long, root long")).collect()
+    flat, bounds = np.array([key for own in sets for key in own], np.uint64), np.cumsum([0, *map(len, sets)])
+    sketch = [(k, tuple(row)) for k, row in enumerate(near_duplicates.sketches(flat, bounds).tolist())]
+    known = spark.createDataFrame(sketch, f"set long, sketch struct<{','.join(f's{k}:long' for k in range(near_duplicates.SKETCH))}>")
+    found = near_duplicates._unconnected(many, spark.createDataFrame(list(root.items()), "node long, root long"), known).collect()
     similar = {(a, b) for a, b in combinations(range(150), 2) if 100 * len({*sets[a]} & {*sets[b]}) >= 75 * len({*sets[a]} | {*sets[b]}) and root.get(a, a) != root.get(b, b)}
     assert similar and similar <= {(min(r), max(r)) for r in found}
     assert len(found) == len(set(found))
