@@ -33,26 +33,46 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _encodings: dict[tuple, object] = {}
 
 
-def _added_tokens(ranks_file: str) -> dict[str, int]:
-    """Marks such as an end of text that are one token each; the JSON file of the same vocabulary, beside the ranks, lists them."""
+def _whole_vocabulary(ranks_file: str) -> str:
+    """The JSON file of the same vocabulary, beside the ranks; '' if there is none."""
     path = os.path.splitext(ranks_file)[0] + ".json"
     if not os.path.exists(path):
-        return {}
+        return ""
     with open(path, encoding="utf-8") as file:
-        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        return file.read()
 
 
-def _encoding(ranks: bytes, added: dict[str, int]):
-    """The tokenizer of a rank file and its added tokens, built once per Python worker."""
+def _encoding(ranks: bytes, vocabulary: str):
+    """The fast tokenizer of a rank file, built once per Python worker; marks such as an end of text are one token each."""
     import tiktoken
 
-    key = zlib.crc32(ranks), *added.items()
+    key = zlib.crc32(ranks), zlib.crc32(vocabulary.encode())
     if key not in _encodings:
+        added = {token["content"]: token["id"] for token in json.loads(vocabulary)["added_tokens"]} if vocabulary else {}
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         _encodings[key] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=added)
     return _encodings[key]
 
 
+def _ids(text: str, ranks: bytes, vocabulary: str) -> np.ndarray:
+    """Token ids of a text.
+
+    The fast tokenizer gives up on white space of a million characters and
+    more; the slower one of the JSON file gives the same ids and takes it.
+    """
+    try:
+        return _encoding(ranks, vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        if not vocabulary:
+            raise
+        from tokenizers import Tokenizer
+
+        key = "slow", zlib.crc32(vocabulary.encode())
+        if key not in _encodings:
+            _encodings[key] = Tokenizer.from_str(vocabulary)
+        return np.array(_encodings[key].encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def pieces(docs: DataFrame, ranks_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Token pieces of every document: its ids and an end mark, cut into ``capacity`` tokens.
 
@@ -61,14 +81,13 @@ def pieces(docs: DataFrame, ranks_file: str, capacity: int = SEQUENCE_TOKENS) ->
     An added token that a text spells out is one token.
     """
     with open(ranks_file, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast((file.read(), _added_tokens(ranks_file)))
+        ranks = docs.sparkSession.sparkContext.broadcast((file.read(), _whole_vocabulary(ranks_file)))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(*ranks.value)
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(_ids(text.as_py() or "", *ranks.value), END_OF_DOCUMENT).astype("<u4")
                 places = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 out += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(places, places[1:], strict=False))]
             columns = list(zip(*out, strict=True)) or [()] * 5

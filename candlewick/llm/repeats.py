@@ -26,8 +26,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlewick.llm.buckets import PACKED, bucket_count, packed, unpacked
 from candlewick.llm.suffixes import common_prefixes, suffix_array
@@ -200,8 +201,13 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = zip(*out, strict=True) if out else [()] * 4
             yield pa.record_batch([batch.column("whole"), *(pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64(), pa.int64()), strict=True))], ["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    kind = docs.select(F.struct("*").alias("row")).schema["row"].dataType.simpleString()
-    return joined.mapInArrow(remove, f"row {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
+    kind = StructType([*docs.select(F.struct("*").alias("row")).schema, *StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long")])
+    return joined.mapInArrow(remove, kind)
+
+
+def remaining_text(text: Column) -> Column:
+    """``text`` without the removed bytes of a row of ``without_repeats``; what is left of a cut code point goes too."""
+    return F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")).otherwise(text)
 
 
 def shortened(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -209,13 +215,12 @@ def shortened(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Bytes of a code point that lost others go too.  A null text stays null.
     """
-    left = without_repeats(docs, length).select("row.*", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "").alias("kept text"), F.col("n_removed").alias("removed bytes"))
-    text = F.when(F.col("removed bytes") > 0, F.col("kept text")).otherwise(F.col("text"))
-    changed = {"text": text} | ({"n_chars": F.when(F.col("removed bytes") > 0, F.length("kept text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
+    left = without_repeats(docs, length).select("row.*", remaining_text(F.col("row.text")).alias("kept text"), F.col("n_removed").alias("removed bytes"))
+    changed = {"text": F.col("kept text")} | ({"n_chars": F.when(F.col("removed bytes") > 0, F.length("kept text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return left.select(*(changed[name].alias(name) if name in changed else F.col(f"`{name}`") for name in docs.columns))
 
 
 def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """How much of every document repeats elsewhere, and a hash of what is left."""
+    """How much of every document repeats elsewhere, and what is left of it, with its hash."""
     left = without_repeats(stored(spark, root, "documents").select("doc_id", "text"))
-    return left.select(F.col("row.doc_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return left.select(F.col("row.doc_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), remaining_text(F.col("row.text")).alias("text"))

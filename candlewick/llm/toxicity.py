@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlewick.llm import svm
 from candlewick.llm.tables import cut, held_out, stored
@@ -239,8 +240,8 @@ def harmless(docs: DataFrame, model: Model | None, limit: float = 0.5) -> DataFr
         return docs
     a, b = model.curve
     whole = docs.select(F.struct("*").alias("row"), F.concat(F.coalesce("text", F.lit("")), F.lit(PADDING)).alias("text"))
-    kind = whole.schema["row"].dataType.simpleString()
-    scored = whole.mapInArrow(lambda batches: _largest(batches, model, "row"), f"row {kind}, margin double")
+    kind = StructType([whole.schema["row"], *StructType.fromDDL("margin double")])
+    scored = whole.mapInArrow(lambda batches: _largest(batches, model, "row"), kind)
     return scored.where(1 / (1 + F.exp(-(F.col("margin") * a + b))) < limit).select("row.*")
 
 

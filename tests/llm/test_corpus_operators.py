@@ -247,3 +247,31 @@ def test_empty_tables_give_empty_results(spark):
         toxicity.score(docs, None), near_duplicates.near_duplicates(docs), urls.judge(pages, rules), mixing.mix(docs), near_duplicates.distinct_documents(docs),
     ]
     assert languages.fit(docs) is None and all(result.count() == 0 for result in results)
+
+
+def test_long_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+
+    folder, texts = os.environ["TOKENIZER_DIR"], ["a" + " " * 2_000_000 + "b", "\n" * 1_000_000]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    rows = packing.packed_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for k, text in enumerate(texts):
+        assert sum(r.length for r in rows if r.doc_id == k) == len(tokenizer.encode(text, add_special_tokens=False).ids) + 1
+
+
+def test_pipeline_takes_odd_rows_and_columns_of_any_name(spark, tmp_path):
+    """Invented documents with an insult in a few of them, nulls, copies, and columns whose names need quotes."""
+    rng = random.Random(2)
+    texts = [sentence(rng, 30) + (" you zorgface " if k % 4 == 0 else " ") + sentence(rng, 30) for k in range(60)] + [None, "", " "]
+    rows = [(k, text, "en", f"s{k % 2}", len(text or ""), None, "x") for k, text in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, (100, *rows[1][1:]), (None, *rows[2][1:])], "doc_id long, text string, lang string, source string, n_chars long, `my col` string, `a.b` string")
+    labels = spark.createDataFrame([(k, 1, int(k % 4 == 0)) for k in range(60)], "doc_id long, quality int, toxic int")
+    for name, table in (("documents", docs), ("labels", labels)):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and kept.count() > 30, name
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0, name
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    toxic = {k for k in range(0, 60, 4)}
+    assert packed and not {r.doc_id for r in packed} & (toxic | {100})
