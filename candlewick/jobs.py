@@ -17,7 +17,7 @@ from candlewick.operators import indicators as ind
 from candlewick.operators import rules
 from candlewick.operators.resample import rebucket_days, weekly_bars
 from candlewick.operators.resume import in_slices
-from candlewick.plans import alerts, audits, crypto, repair, research, screens, vintages
+from candlewick.plans import alerts, audits, crypto, quoted, repair, research, screens, vintages
 from candlewick.plans import equity as eqp
 from candlewick.session import input_path, run_folder, table_path
 from candlewick.sources import equity, pairs, quotes, ticks, watchlist
@@ -518,6 +518,18 @@ def late_tick_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return ticks.late_trades(positive).dropDuplicates(["tick_id"])
 
 
+def history_fetch_plan(spark: SparkSession, root: str, days: int = 2000, limit: int = 1000) -> DataFrame:
+    """The vendor requests that fill the holes in each market's stored daily history."""
+    return pairs.fetch_plan(pair_history(spark, root), days, limit)
+
+
+def alert_trade_prices(spark: SparkSession, root: str, currency: str = "USD") -> DataFrame:
+    """The last known trade on every exchange at the moment each hourly crypto alert went out."""
+    trades = trade_ticks(spark, root)
+    alerts_sent = quoted.hourly_alerts(trades, equity_universe(spark, root, "crypto"), currency)
+    return quoted.prices_when_sent(alerts_sent, trades, currency)
+
+
 # ---------------------------------------------------------------- audits and research
 
 def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -528,6 +540,12 @@ def restated_bars(spark: SparkSession, root: str) -> DataFrame:
     return audits.restated_bars(raw_equity_bars(spark, root))
 
 
+def stale_adjustments(spark: SparkSession, root: str, min_change: float = 0.001) -> DataFrame:
+    """Symbols whose stored prices mix old and new split and dividend adjustments."""
+    raw = raw_equity_bars(spark, root)
+    return audits.stale_adjustments(raw, equity.clean_bars(raw), min_change)
+
+
 def missing_bar_days(spark: SparkSession, root: str) -> DataFrame:
     return audits.missing_bar_days(raw_equity_bars(spark, root))
 

@@ -111,3 +111,27 @@ def series_preview(bars: DataFrame, k: int = 5) -> DataFrame:
         ranked.where((F.col("_up") <= k) | (F.col("_down") <= k))
         .select("symbol", F.explode(ends).alias("end"), *cols)
     )
+
+
+def stale_adjustments(raw: DataFrame, bars: DataFrame, min_change: float = 0.001) -> DataFrame:
+    """Symbols whose bars mix old and new split and dividend adjustments, with the span to fetch again.
+
+    When two successive versions of a bar differ in adj_close / close, the
+    vendor adjusted all earlier days in between.  A bar fetched no later than
+    the first of both versions, and dated no later, still has the old factor.
+    The latest such fetch per day, carried back over the days before, decides
+    for every bar at once.  ``bars`` are the clean bars of ``raw``.
+    """
+    fine = (F.nanvl("close", F.lit(0.0)) > 0) & (F.nanvl("adj_close", F.lit(0.0)) > 0)
+    versions = raw.where(fine).dropDuplicates(["symbol", "ts", "fetched_at"]).select("symbol", "ts", "fetched_at", (F.col("adj_close") / F.col("close")).alias("factor"))
+    fetches = Window.partitionBy("symbol", "ts").orderBy("fetched_at")
+    earlier = versions.withColumns({"old": F.lag("factor").over(fetches), "old_fetch": F.lag("fetched_at").over(fetches)})
+    changes = earlier.where(F.abs(F.col("factor") - F.col("old")) > min_change * F.col("old")).groupBy("symbol", "ts").agg(F.max("old_fetch").alias("old_fetch"))
+    both = bars.select("symbol", "ts", "fetched_at").join(changes, ["symbol", "ts"], "full")
+    later = Window.partitionBy("symbol").orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, 0)
+    stale = F.max("old_fetch").over(later) >= F.col("fetched_at")
+    judged = both.withColumn("stale", F.coalesce(stale, F.lit(False))).where("fetched_at is not null")
+    span = F.when(F.col("stale"), F.col("ts"))
+    return judged.groupBy("symbol").agg(
+        F.count("*").alias("n_bars"), F.count_if("stale").alias("n_stale"), F.min(span).alias("first_ts"), F.max(span).alias("last_ts")
+    ).where("n_stale > 0")

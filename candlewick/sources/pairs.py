@@ -122,3 +122,32 @@ def last_n_bars(bars: DataFrame, keys: list[str], n: int, as_of=None, order: str
         bars = bars.where(F.col(order) < F.date_add(F.lit(as_of).cast("date"), 1).cast("timestamp"))
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return bars.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def fetch_plan(history: DataFrame, days: int = 2000, limit: int = 1000) -> DataFrame:
+    """The fewest requests of up to ``limit`` days that fill each market's holes in the last ``days`` full days.
+
+    A day is covered when a usable response fetched later holds an element for
+    it, placeholders included.  Each request starts on the first day still
+    missing, so none can be saved.  A market's list of days is bounded by ``days``.
+    """
+    market = ["symbol", "currency", "exchange"]
+    end = F.lit(history.select(F.to_date(F.max("fetched_at")).alias("d")).first()["d"]).cast("date")
+    parsed = parse_responses(history).select(*market, "fetched_at", F.explode_outer("bars.time").alias("time"))
+    day = F.to_date(F.timestamp_seconds("time"))
+    held = F.when((day < F.to_date("fetched_at")) & (day >= F.date_sub(end, days)) & (day < end), day)
+    covered = parsed.groupBy(*market, held.alias("day")).agg(F.lit(1)).groupBy(*market).agg(F.collect_set("day").alias("covered"))
+    wanted = F.sequence(F.date_sub(end, days), F.date_sub(end, 1))
+    missing = covered.where(end.isNotNull()).select(*market, F.array_except(wanted, "covered").alias("missing"))
+
+    def request(starts, day):
+        reached = F.coalesce(day < F.date_add(F.try_element_at(starts, F.lit(-1)), limit), F.lit(False))
+        return F.when(reached, starts).otherwise(F.array_append(starts, day))
+
+    starts = F.aggregate("missing", F.array().cast("array<date>"), request)
+    requests = missing.select(*market, "missing", F.posexplode(starts).alias("pos", "first_day"))
+    within = F.filter("missing", lambda x: (x >= F.col("first_day")) & (x < F.date_add("first_day", limit)))
+    return requests.select(
+        *market, (F.col("pos") + 1).cast("long").alias("request_no"), "first_day",
+        F.array_max(within).alias("last_day"), F.size(within).cast("long").alias("n_missing"),
+    )
