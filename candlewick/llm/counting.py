@@ -57,7 +57,8 @@ def commonness(docs: DataFrame, find: Callable) -> np.ndarray:
 
     Like ``document_frequencies``, but the number of slots grows with the corpus
     up to ``MOST_SLOTS``, so that items that a few dozen documents share stand
-    out from others in their slot.  A task's count of a slot stops at 255.
+    out from others in their slot.  A task's count of a slot stops at 255; most
+    are 0 or 1, so compressed counts take a fraction of their size on the way.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slots = min(MOST_SLOTS, max(SLOTS, 1 << (int(size) // BYTES_A_SLOT).bit_length()))
@@ -70,13 +71,13 @@ def commonness(docs: DataFrame, find: Callable) -> np.ndarray:
             slot = np.sort(found.doc * slots + (found.hash % np.uint64(slots)).astype(np.int64))
             slot, seen = np.unique(slot[np.diff(slot, prepend=-1) > 0] % slots, return_counts=True)
             total[slot] = np.minimum(total[slot] + seen, 255)
-        yield pa.record_batch([pa.array(range(BLOCKS), pa.int32()), pa.array([part.tobytes() for part in total.reshape(BLOCKS, block)])], ["block", "counts"])
+        yield pa.record_batch([pa.array(range(BLOCKS), pa.int32()), pa.array([pa.compress(part.tobytes(), "zstd", asbytes=True) for part in total.reshape(BLOCKS, block)])], ["block", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for key, counts in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
-                total[key] = total.get(key, 0) + np.frombuffer(counts.as_buffer(), np.uint8).astype(np.int32)
+                total[key] = total.get(key, 0) + np.frombuffer(pa.decompress(counts.as_buffer(), block, "zstd"), np.uint8).astype(np.int32)
         if total:
             yield pa.record_batch([pa.array(total, pa.int32()), pa.array([int(x.sum()) for x in total.values()]), pa.array([x.tobytes() for x in total.values()])], ["block", "n", "counts"])
 
