@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from candlewick import schemas
 from candlewick.sources import pairs
 from candlewick.sources.store import BarStore, CryptoBarStore
-from candlewick.streaming.common import exists, read_stream, run_available
+from candlewick.sources.tables import exists
+from candlewick.streaming.common import read_stream, run_available
 
 
 def stream_equity_bars(
