@@ -1,7 +1,6 @@
 """Plain pandas versions of the indicators, written from their definitions.
 
-Used only by the tests as an independent model: per-series loops and pandas'
-own ``ewm``, ``rolling`` and ``resample``, no Spark.
+Used only by the tests as an independent model: plain loops over each series, no Spark.
 """
 
 from __future__ import annotations
@@ -17,36 +16,53 @@ def ema(x: pd.Series, span: int) -> pd.Series:
 
 
 def rsi(x: pd.Series, n: int = 14) -> pd.Series:
-    d = x.diff(1).dropna()
-    up = d.clip(lower=0)
-    down = (-d).clip(lower=0)
-    g = up.ewm(com=n - 1, min_periods=n).mean()
-    ls = down.ewm(com=n - 1, min_periods=n).mean()
-    total = g + ls
-    out = (100 * g / total).where(total > 0)
-    return out.reindex(x.index)
+    """Share of decayed gains in all decayed moves, change by change, from the n-th change on."""
+    out, gains, losses, seen, before = [], 0.0, 0.0, 0, None
+    for value in x:
+        known = before is not None and before == before and value == value
+        if known:
+            seen += 1
+            gains = gains * (n - 1) / n + max(value - before, 0.0)
+            losses = losses * (n - 1) / n + max(before - value, 0.0)
+        out.append(100 * gains / (gains + losses) if known and seen >= n and gains + losses > 0 else np.nan)
+        before = value
+    return pd.Series(out, index=x.index)
 
 
 def sma(x: pd.Series, n: int) -> pd.Series:
     return x.rolling(n).mean()
 
 
+def full_means(values: list[float], n: int) -> list[float]:
+    return [sum(values[k - n + 1 : k + 1]) / n if k >= n - 1 else np.nan for k in range(len(values))]
+
+
 def stochastic(x: pd.Series, window: int = 14, k_window: int = 3, d_window: int = 3):
-    lo = x.rolling(window).min()
-    hi = x.rolling(window).max()
-    rng = hi - lo
-    raw = (100 * (x - lo) / rng).where(rng >= FLAT)
-    k = raw.rolling(k_window).mean()
-    d = k.rolling(d_window).mean()
-    return k, d
+    """Place of each value among the last ones, from 0 at their lowest to 100 at their highest, averaged twice."""
+    values, places = list(x), []
+    for end in range(1, len(values) + 1):
+        seen = values[max(0, end - window) : end]
+        flat = len(seen) < window or any(v != v for v in seen) or max(seen) - min(seen) < FLAT
+        places.append(np.nan if flat else 100 * (seen[-1] - min(seen)) / (max(seen) - min(seen)))
+    k = full_means(places, k_window)
+    return pd.Series(k, index=x.index), pd.Series(full_means(k, d_window), index=x.index)
 
 
 def weekly(df: pd.DataFrame) -> pd.DataFrame:
-    """df indexed by ts (naive UTC) with open..volume; Monday-Sunday weeks."""
-    agg = {"open": "first", "high": "max", "low": "min", "close": "last", "adj_close": "last", "volume": "mean"}
-    w = df.resample("W").agg(agg)
-    w["n_bars"] = df["adj_close"].resample("W").size()
-    return w
+    """Bars indexed by ts as weeks that close on Sunday; a week without bars has a row without values."""
+    weeks: dict[pd.Timestamp, list] = {}
+    for bar in df.sort_index().itertuples():
+        sunday = bar.Index.normalize() + pd.Timedelta(days=6 - bar.Index.weekday())
+        weeks.setdefault(sunday, []).append(bar)
+    rows = {}
+    for sunday in pd.date_range(min(weeks), max(weeks), freq="7D"):
+        bars = weeks.get(sunday, [])
+        own = {name: [v for v in (getattr(bar, name) for bar in bars) if v == v and v is not None] or [np.nan] for name in ("open", "high", "low", "close", "adj_close", "volume")}
+        rows[sunday] = {
+            "open": own["open"][0], "high": max(own["high"]), "low": min(own["low"]), "close": own["close"][-1],
+            "adj_close": own["adj_close"][-1], "volume": sum(own["volume"]) / len(own["volume"]), "n_bars": len(bars),
+        }
+    return pd.DataFrame.from_dict(rows, orient="index")
 
 
 def weekly_stoch(adj: pd.Series):
