@@ -15,9 +15,8 @@ from candlewick.llm.textbytes import texts
 #: Items are counted in so many slots, by hash.
 SLOTS = 1 << 20
 BLOCKS = 256
-#: Most slots of ``commonness``, and bytes of text for each.
-MOST_SLOTS = 1 << 24
-BYTES_A_SLOT = 24
+#: Slots of ``commonness``: the same for every corpus, so that what tasks exchange grows with their number alone.
+FINE_SLOTS = 1 << 23
 
 
 def document_frequencies(docs: DataFrame, find: Callable) -> np.ndarray:
@@ -55,14 +54,12 @@ def document_frequencies(docs: DataFrame, find: Callable) -> np.ndarray:
 def commonness(docs: DataFrame, find: Callable) -> np.ndarray:
     """How common the items of each slot are, from 0 to 255, where 64 is the average.
 
-    Like ``document_frequencies``, but the number of slots grows with the corpus
-    up to ``MOST_SLOTS``, so that items that a few dozen documents share stand
-    out from others in their slot.  A task's count of a slot stops at 255; most
-    are 0 or 1, so compressed counts take a fraction of their size on the way.
+    Like ``document_frequencies``, but in more slots, so that items that a few
+    dozen documents share stand out from others in their slot.  A task's count
+    of a slot stops at 255; most are 0 or 1, so compressed counts take a
+    fraction of their size on the way.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slots = min(MOST_SLOTS, max(SLOTS, 1 << (int(size) // BYTES_A_SLOT).bit_length()))
-    block = slots // BLOCKS
+    slots, block = FINE_SLOTS, FINE_SLOTS // BLOCKS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(slots, np.uint8)
