@@ -9,6 +9,8 @@ of what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from candlewick.session import input_path, run_folder, table_path
 from candlewick.sources import equity, pairs, quotes, ticks, watchlist
 from candlewick.sources.store import BarStore
 from candlewick.sources.tables import read_input, replace_days, replace_partition, write_table
+from candlewick.streaming.hourly import pass_time, sent_alerts, stream_hourly_alerts
 from candlewick.streaming.loaders import stream_equity_bars, stream_pair_history
 from candlewick.streaming.screen import read_signals, stream_incremental_screen
 from candlewick.streaming.ticks import drain_open_bars, finished_bars, stream_latest_prices, stream_minute_bars
@@ -648,3 +651,27 @@ def incremental_screen(spark: SparkSession, root: str, work: str | None = None)
         spark, input_path(root, "equity_bars"), equity_universe(spark, root), f"{folder}/signals", f"{folder}/checkpoint"
     )
     return read_signals(spark, f"{folder}/signals")
+
+
+def live_crypto_alerts(spark: SparkSession, root: str, currency: str = "USD", work: str | None = None, ended: bool = True) -> DataFrame:
+    """The crypto rules on every hour of the trade stream; returns every alert sent so far.
+
+    ``ended`` says that no more trades will come, so that the last hours are
+    complete too.  Runs that a later one with the same ``work`` folder
+    continues pass False.
+    """
+    folder = _work(spark, "hourly_alerts", work)
+    source, clock = input_path(root, "trade_ticks"), f"{folder}/clock"
+    universe = equity_universe(spark, root, "crypto")
+
+    def run() -> None:
+        stream_hourly_alerts(spark, source, clock, universe, f"{folder}/alerts", f"{folder}/checkpoint", currency)
+
+    pass_time(spark, clock, dt.datetime(1970, 1, 1))
+    run()
+    if ended:
+        last = trade_ticks(spark, root).agg(F.max(F.greatest("ts", "received_at")).alias("t")).first()["t"]
+        if last is not None:
+            pass_time(spark, clock, last + dt.timedelta(hours=2))
+            run()
+    return sent_alerts(spark, f"{folder}/alerts")

@@ -8,12 +8,13 @@ import tempfile
 import pandas as pd
 from pyspark.sql import functions as F
 
-from candlewick import jobs
+from candlewick import jobs, schemas
 from candlewick.operators import rules
 from candlewick.plans import equity as eqp
+from candlewick.plans import quoted
 from candlewick.sources import pairs, ticks
 from candlewick.sources.store import CryptoBarStore
-from candlewick.streaming import loaders, screen
+from candlewick.streaming import hourly, loaders, screen
 from candlewick.streaming import ticks as tick_stream
 from candlewick.streaming.series import Series
 
@@ -167,3 +168,45 @@ def test_running_indicators_follow_gaps_flat_runs_and_missing_weeks(spark):
     want = {(r.rule, r.ts) for r in eqp.rule_signal_history(bars, rules.EQUITY).collect()}
     assert got == want and {rule for rule, _ in want} == set(rules.EQUITY.rules)
     assert len(state) < 4000
+
+
+def test_hourly_alerts_equal_batch_across_splits_and_a_restart(spark, small_root):
+    feed = pd.read_parquet(os.path.join(small_root, "trade_ticks.parquet"))
+    universe = jobs.equity_universe(spark, small_root, "crypto")
+    want = quoted.hourly_alerts(jobs.trade_ticks(spark, small_root), universe)
+    work = fresh()
+    src, clock = f"{work}/in", f"{work}/clock"
+    hourly.pass_time(spark, clock, dt.datetime(1970, 1, 1))
+
+    def run():
+        hourly.stream_hourly_alerts(spark, src, clock, universe, f"{work}/alerts", f"{work}/ckpt", files_per_batch=2)
+        return hourly.sent_alerts(spark, f"{work}/alerts")
+
+    feed_files(feed, "received_at", 6, src, 0, 3)
+    early = rows(run(), want.columns)
+    feed_files(feed, "received_at", 6, src, 3, 6)
+    run()
+    hourly.pass_time(spark, clock, dt.datetime(2100, 1, 1))
+    got = rows(run(), want.columns)
+    assert early and set(early) < set(got)
+    assert got == rows(want)
+    assert rows(jobs.live_crypto_alerts(spark, small_root), want.columns) == got
+
+
+def test_an_hour_is_tested_when_late_trades_no_longer_count(spark):
+    """Of five hours the last one alerts on its last timely trade, but only once the clock has passed its deadline."""
+    start = dt.datetime(2024, 1, 1)
+    trades = [(k, "AAA", "USD", "X", start + dt.timedelta(hours=k), 100.0, 1.0, "buy", start + dt.timedelta(hours=k, seconds=1)) for k in range(5)]
+    trades.append((5, "AAA", "USD", "X", start + dt.timedelta(hours=4, minutes=59), 101.0, 1.0, "buy", start + dt.timedelta(hours=5, minutes=10)))
+    trades.append((6, "AAA", "USD", "X", start + dt.timedelta(hours=4, minutes=59, seconds=30), 500.0, 1.0, "buy", start + dt.timedelta(hours=5, minutes=10, seconds=1)))
+    trades.append((7, "AAA", "USD", "X", start + dt.timedelta(hours=4), 0.0, 1.0, "buy", start + dt.timedelta(hours=5, minutes=10, seconds=1)))
+    work = fresh()
+    spark.createDataFrame(trades, schemas.TRADE_TICKS).coalesce(1).write.parquet(f"{work}/in")
+    universe = spark.createDataFrame([("AAA",)], "symbol string")
+    found = []
+    for now in (start, start + dt.timedelta(hours=5, minutes=10), start + dt.timedelta(hours=5, minutes=12)):
+        hourly.pass_time(spark, f"{work}/clock", now)
+        hourly.stream_hourly_alerts(spark, f"{work}/in", f"{work}/clock", universe, f"{work}/alerts", f"{work}/ckpt")
+        found.append({(r.ts, r.rule, r.sent_at, r.price) for r in hourly.sent_alerts(spark, f"{work}/alerts").collect()})
+    due = (start + dt.timedelta(hours=4), start + dt.timedelta(hours=5, minutes=10))
+    assert found == [set(), set(), {(due[0], rule, due[1], 101.0) for rule in ("EMA_50", "EMA_200_vicinity")}]
