@@ -36,19 +36,33 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 #: Notices as licenses ask for them or as they are commonly written, by label.
 TEMPLATES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
+    "apache-text": "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
+    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    "epl-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
+    "gpl-text": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "lgpl-text": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
     "mit": "Released under the MIT License",
     "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "unlicense": "This is free and unencumbered software released into the public domain",
 }
 
 #: Phrases without which a notice is that of another license, by label.
 NAMES = {
     "apache-2.0": ("apache", "2"),
+    "cc-by-4.0": ("creative commons attribution 4",),
     "cc-by-nc": ("cc by nc",),
+    "cc-by-sa": ("creative commons attribution sharealike",),
+    "epl-2.0": ("eclipse public license", "2"),
     "gpl-3.0": ("gnu general public license", "3"),
+    "gpl-text": ("gnu general public license",),
+    "lgpl-text": ("gnu lesser general public license",),
     "mit": ("mit license",),
     "mpl-2.0": ("mozilla public license", "2"),
 }
@@ -103,25 +117,35 @@ def _spelled(found: Words, phrase: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _containment(found: Words, ends: np.ndarray, template: Template) -> tuple[np.ndarray, np.ndarray]:
+def _places(found: Words, vocabulary: np.ndarray) -> dict[int, np.ndarray]:
+    """Where each word of a sorted vocabulary stands."""
+    at = np.searchsorted(vocabulary, found.hash).clip(max=len(vocabulary) - 1)
+    known = np.flatnonzero(vocabulary[at] == found.hash)
+    ends = np.cumsum(np.bincount(at[known], minlength=len(vocabulary)))
+    return dict(zip(vocabulary.tolist(), np.split(known[np.argsort(at[known], kind="stable")], ends[:-1]), strict=True))
+
+
+def _containment(found: Words, places: dict[int, np.ndarray], ends: np.ndarray, template: Template) -> tuple[np.ndarray, np.ndarray]:
     """Documents with a block that holds enough of a template and its names, and the shares held; ``ends`` are those of the documents."""
     def between(places: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return np.searchsorted(places, stop) > np.searchsorted(places, first)
 
-    length = len(template.words)
-    rare = np.flatnonzero(np.isin(found.hash, template.words[: length - template.needed + 1]))
+    own = [places[word] for word in template.words.tolist()]
+    rare = np.sort(np.concatenate(own[: len(own) - template.needed + 1]))
     if not len(rare):
         return rare, np.zeros(0)
-    places = [np.flatnonzero(found.hash == word) for word in template.words]
-    first = np.concatenate(places)
+    first = np.concatenate(own)
     stop = np.minimum(first + template.reach, ends[found.doc[first]])
-    near = between(rare, first, stop)
-    first, stop = first[near], stop[near]
-    held = np.sum([between(own, first, stop) for own in places], axis=0)
-    enough = held >= template.needed
+    kept = (stop - first >= template.needed) & between(rare, first, stop)
+    first, stop, held = first[kept], stop[kept], np.zeros(kept.sum(), np.int64)
+    for left, word in zip(range(len(own) - 1, -1, -1), own, strict=True):
+        held += between(word, first, stop)
+        kept = held + left >= template.needed
+        first, stop, held = first[kept], stop[kept], held[kept]
+    named = np.ones(len(first), bool)
     for name in template.names:
-        enough &= between(_spelled(found, name), first, stop - len(name) + 1)
-    return found.doc[first[enough]], held[enough] / length
+        named &= between(_spelled(found, name), first, stop - len(name) + 1)
+    return found.doc[first[named]], held[named] / len(own)
 
 
 def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, contained: float = CONTAINED, names: dict[str, tuple[str, ...]] = NAMES) -> DataFrame:
@@ -135,6 +159,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str
     empty; every input row gives one row.
     """
     ordered = ordered_templates(docs, templates, contained, names)
+    vocabulary = np.unique(np.concatenate([template.words for template in ordered]))
     spelled = [(_hashes(phrase), label) for phrase, label in phrases.items()]
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,8 +178,9 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str
             places = np.sort(np.concatenate(places))
             hit = counted(found.doc[places], n)
             score[np.diff(hit) > 0] = 1
+            known = _places(found, vocabulary)
             for template in ordered:
-                matched, share = _containment(found, begins[1:], template)
+                matched, share = _containment(found, known, begins[1:], template)
                 np.maximum.at(score, matched, share)
                 for doc in np.unique(matched).tolist():
                     all_labels[doc].add(template.label)

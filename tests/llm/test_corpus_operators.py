@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 from itertools import combinations
 
@@ -177,6 +178,39 @@ def test_notices_of_other_licenses_are_told_apart(spark):
     assert [r.labels for r in rows] == list(texts.values())
 
 
+def test_notices_match_brute_force(spark):
+    """Every run of words long enough is compared with every notice, word by word."""
+    rng = random.Random(8)
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+
+    texts = []
+    for _ in range(300):
+        own = []
+        for notice in rng.choices(list(licenses.TEMPLATES.values()), k=2):
+            for word in split(notice):
+                own += [] if rng.random() < 0.12 else [word]
+                own += rng.choices(["the", "license", "other"], k=rng.randrange(3)) if rng.random() < 0.2 else []
+        texts.append(" ".join(own[rng.randrange(6) :]))
+    want = []
+    for text in texts:
+        own, labels, score = split(text), set(), 0.0
+        for label, notice in licenses.TEMPLATES.items():
+            needed = set(split(notice))
+            for k in range(len(own)):
+                block = own[k : k + licenses.REACH * len(split(notice))]
+                share = len(needed.intersection(block)) / len(needed)
+                if share >= licenses.CONTAINED and all(f" {' '.join(split(name))} " in f" {' '.join(block)} " for name in licenses.NAMES.get(label, ())):
+                    labels.add(label)
+                    score = max(score, share)
+        base = {label for phrase, label in licenses.PHRASES.items() if f" {phrase} " in f" {' '.join(own)} "}
+        want.append((",".join(sorted(labels | base)), 1.0 if base else score))
+    rows = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.labels, r.score) for r in rows] == want
+    assert set(licenses.TEMPLATES) <= {label for labels, _ in want for label in labels.split(",")}
+
+
 def test_url_rules(spark):
     cases = {
         "http://a.EXAMPLE.com/en/x": "example.com/en/", "http://www.example.com/en/": "www.example.com/en/", "http://b.com/": "com/", "http://b.com": None,
@@ -202,6 +236,21 @@ def test_fingerprints_of_equal_and_edited_texts(docs):
     assert row.near_edited > row.near_next
 
 
+@pytest.mark.parametrize("parts", [1, 5, 40])
+def test_edited_texts_meet_their_successors_across_partitions(spark, parts):
+    rng = random.Random(9)
+    texts = [None if k % 9 == 4 else sentence(rng, rng.randrange(30)) + "é" * (k % 3) for k in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(parts, "doc_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = sorted(fingerprints.fingerprints(docs).collect(), key=lambda r: r.doc_id)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    plain = [text or "" for text in texts]
+    edited = [text[: len(text) - len(text) // 4] + after[: len(text) // 4] for text, after in zip(plain, plain[1:] + plain[:1], strict=True)]
+    assert [(r.doc_id, r.n_chars, r.edited_sha256) for r in rows] == [(k, len(plain[k]), hashlib.sha256(edited[k].encode()).hexdigest()) for k in range(30)]
+
+
 def test_languages_and_toxicity_are_learned(spark):
     """Two made-up languages and made-up insults, one of them spelled with signs in between."""
     rng = random.Random(5)
