@@ -19,7 +19,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.counting import SLOTS, document_frequencies
@@ -93,8 +94,9 @@ def likeness(a: Prints, b: Prints) -> np.ndarray:
 def _compared(batches: Iterator[pa.RecordBatch], known: np.ndarray, ends: bool) -> Iterator[pa.RecordBatch]:
     """Fingerprint texts and their edited forms against the next row.
 
-    With ``ends``, the first and last row of the partition also come back with
-    their text, since the last one's successor lies in another partition.
+    With ``ends``, the first and last row of partition p also come back with
+    their text and the places 2p and 2p + 1, since the last one's successor
+    lies in another partition.
     """
     pending: tuple[int | None, bytes] | None = None
     opening: tuple[int | None, bytes] | None = None
@@ -129,9 +131,10 @@ def _compared(batches: Iterator[pa.RecordBatch], known: np.ndarray, ends: bool)
         if len(plain) > 1:
             yield result(ids, plain)
     if ends and pending and opening:
+        part = TaskContext.get().partitionId()
         both = [opening, pending]
         blank = [pa.nulls(2, kind) for kind in (pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64())]
-        yield pa.record_batch([pa.array([x[0] for x in both], pa.int64()), *blank, pa.array([0, 1], pa.int64()), pa.array([x[1] for x in both], pa.binary())], [*(field.split()[0] for field in RESULT.split(", ")), "place", "text"])
+        yield pa.record_batch([pa.array([x[0] for x in both], pa.int64()), *blank, pa.array([2 * part, 2 * part + 1], pa.int64()), pa.array([x[1] for x in both], pa.binary())], [*(field.split()[0] for field in RESULT.split(", ")), "place", "text"])
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -148,22 +151,30 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     sorted_docs = source.orderBy(*order)
     rows = cut(sorted_docs.mapInArrow(lambda batches: _compared(batches, known.value, True), RESULT + ", place long, text binary"))
-    # Two rows per partition are left: each last text meets the first one of the next partition.
     edges = rows.where("text is not null").select("doc_id", "place", F.col("text").cast("string").alias("text"))
     return rows.where("text is null").drop("place", "text").unionByName(_joints(edges, known))
 
 
 def _joints(edges: DataFrame, known) -> DataFrame:
-    """Results for the last row of each partition; ``edges`` holds two rows per partition, in order."""
+    """Results for the last row of each partition, whose successor is the first row of the next one that holds any.
+
+    Only the places of the partitions are put in order together; the texts meet in pairs.
+    """
+    places = Window.partitionBy(F.lit(0)).orderBy("place")
+    following = F.coalesce(F.lead("place").over(places), F.first("place").over(places))
+    heads = edges.where("place % 2 = 0")
+    links = heads.select((F.col("place") + 1).alias("place"), following.alias("next_place"))
+    after = heads.select(F.col("place").alias("next_place"), F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
+    pairs = edges.join(links, "place").join(after, "next_place").select("doc_id", "text", "next_id", "next_text")
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in batch.to_pylist()]
-        heads, lasts = rows[::2], rows[1::2]
-        for last, head in zip(lasts, heads[1:] + heads[:1], strict=True):
-            pair = pa.record_batch([pa.array([last["doc_id"], head["doc_id"]], pa.int64()), pa.array([last["text"], head["text"]], pa.string())], ["doc_id", "text"])
-            yield from _compared(iter([pair]), known.value, False)
+        for batch in batches:
+            for k in range(batch.num_rows):
+                ids, plain = ([batch.column(name)[k].as_py() for name in names] for names in (("doc_id", "next_id"), ("text", "next_text")))
+                pair = pa.record_batch([pa.array(ids, pa.int64()), pa.array(plain, pa.string())], ["doc_id", "text"])
+                yield from _compared(iter([pair]), known.value, False)
 
-    return edges.coalesce(1).mapInArrow(resolve, RESULT)
+    return pairs.mapInArrow(resolve, RESULT)
 
 
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
