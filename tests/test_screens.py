@@ -62,6 +62,15 @@ def test_backfill_days_equal_single_day_screens(spark, mid_root):
         assert {(r["rule"], r["symbol"], r["ts"]) for r in fill if r["as_of"] == day} == want
 
 
+def test_digest_history_holds_the_message_of_each_day(spark, small_root):
+    first, last = dt.date(2020, 7, 1), dt.date(2020, 7, 31)
+    history = {r.as_of: tuple(r) for r in jobs.alert_digest_history(spark, small_root, first, last).collect()}
+    alerted = {r.as_of for r in jobs.screen_backfill(spark, small_root, first, last).select("as_of").distinct().collect()}
+    assert set(history) == alerted and alerted
+    for day in (min(alerted), max(alerted)):
+        assert [tuple(r) for r in jobs.equity_alert_digest(spark, small_root, as_of=day).select("screen", "as_of", "subject", "body").collect()] == [history[day]]
+
+
 def test_crypto_backfill_matches_capped_screen(spark, mid_root):
     bars = jobs.crypto_bar_table(spark, mid_root).persist()
     universe = jobs.equity_universe(spark, mid_root, "crypto")
