@@ -2,6 +2,8 @@
 
 Each stage takes the documents that the one before it kept and returns those
 it keeps, with the same columns; the last one returns where their tokens lie.
+Further columns pass through unread, whatever their names, and an empty table
+stays empty.
 """
 
 from __future__ import annotations
@@ -23,27 +25,45 @@ PASSAGE_BYTES = 200
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the toxicity model, trained on the labels in ``root``, takes for harmless."""
+    """Documents that the toxicity model, trained on the labels in ``root``, takes for harmless.
+
+    Texts that are null or have no words hold no insult and stay.  Repeated rows
+    are judged alike.  Without labels of both kinds every document stays.
+    """
     return harmless(docs, trained(spark, root, docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of every group of near duplicates."""
+    """One document of every group of near duplicates, that with the smallest id.
+
+    Texts that are null or have no words are like no other and stay.  Of rows
+    that repeat an id and its text, one stays.
+    """
     return distinct_documents(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the passages that also stand elsewhere."""
+    """Documents without the passages that also stand elsewhere, in the same document included.
+
+    A null text stays null; one that repeats as a whole becomes empty.  No row goes.
+    """
     return shortened(docs, PASSAGE_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in the order of the mix, as often as it takes them."""
+    """Documents in the order of the mix, as often as it takes them.
+
+    Rows without a source form a source of their own.  Texts that are null or
+    have no words add nothing to a mix of words and go.
+    """
     return whole_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Where the tokens of every document lie in the training sequences."""
+    """Where the tokens of every document lie in the training sequences.
+
+    A null or empty text is its end mark alone.  Each copy of a row gets a place of its own.
+    """
     return packed_documents(docs)
 
 
