@@ -14,6 +14,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,43 +34,51 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _encodings: dict[tuple, object] = {}
 
 
-def _whole_vocabulary(ranks_file: str) -> str:
-    """The JSON file of the same vocabulary, beside the ranks; '' if there is none."""
-    path = os.path.splitext(ranks_file)[0] + ".json"
-    if not os.path.exists(path):
-        return ""
-    with open(path, encoding="utf-8") as file:
-        return file.read()
+class Vocabulary(NamedTuple):
+    """The contents of a rank file and of the JSON file of the same vocabulary beside it ('' if there is none), and a short key for both."""
 
+    ranks: bytes
+    whole: str
+    key: tuple[int, int]
 
-def _encoding(ranks: bytes, vocabulary: str):
+
+def vocabulary_of(ranks_file: str) -> Vocabulary:
+    with open(ranks_file, "rb") as file:
+        ranks = file.read()
+    path, whole = os.path.splitext(ranks_file)[0] + ".json", ""
+    if os.path.exists(path):
+        with open(path, encoding="utf-8") as file:
+            whole = file.read()
+    return Vocabulary(ranks, whole, (zlib.crc32(ranks), zlib.crc32(whole.encode())))
+
+
+def _encoding(vocabulary: Vocabulary):
     """The fast tokenizer of a rank file, built once per Python worker; marks such as an end of text are one token each."""
     import tiktoken
 
-    key = zlib.crc32(ranks), zlib.crc32(vocabulary.encode())
-    if key not in _encodings:
-        added = {token["content"]: token["id"] for token in json.loads(vocabulary)["added_tokens"]} if vocabulary else {}
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        _encodings[key] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=added)
-    return _encodings[key]
+    if vocabulary.key not in _encodings:
+        added = {token["content"]: token["id"] for token in json.loads(vocabulary.whole)["added_tokens"]} if vocabulary.whole else {}
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
+        _encodings[vocabulary.key] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=added)
+    return _encodings[vocabulary.key]
 
 
-def _ids(text: str, ranks: bytes, vocabulary: str) -> np.ndarray:
+def token_ids(text: str, vocabulary: Vocabulary) -> np.ndarray:
     """Token ids of a text.
 
     The fast tokenizer gives up on white space of a million characters and
     more; the slower one of the JSON file gives the same ids and takes it.
     """
     try:
-        return _encoding(ranks, vocabulary).encode_to_numpy(text, allowed_special="all")
+        return _encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
     except ValueError:
-        if not vocabulary:
+        if not vocabulary.whole:
             raise
         from tokenizers import Tokenizer
 
-        key = "slow", zlib.crc32(vocabulary.encode())
+        key = "slow", *vocabulary.key
         if key not in _encodings:
-            _encodings[key] = Tokenizer.from_str(vocabulary)
+            _encodings[key] = Tokenizer.from_str(vocabulary.whole)
         return np.array(_encodings[key].encode(text, add_special_tokens=False).ids, np.uint32)
 
 
@@ -80,14 +89,14 @@ def pieces(docs: DataFrame, ranks_file: str, capacity: int = SEQUENCE_TOKENS) ->
     and gives one piece, the end mark.  Repeated rows each give their pieces.
     An added token that a text spells out is one token.
     """
-    with open(ranks_file, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast((file.read(), _whole_vocabulary(ranks_file)))
+    contents = docs.sparkSession.sparkContext.broadcast(vocabulary_of(ranks_file))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = contents.value
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(_ids(text.as_py() or "", *ranks.value), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", vocabulary), END_OF_DOCUMENT).astype("<u4")
                 places = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 out += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(places, places[1:], strict=False))]
             columns = list(zip(*out, strict=True)) or [()] * 5

@@ -131,6 +131,13 @@ def test_packed_pieces_are_gapless_and_hold_the_tokenizers_ids(docs):
         assert end <= 1024
 
 
+def test_vocabulary_is_read_once_for_all_texts():
+    vocabulary = packing.vocabulary_of(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    first = packing.token_ids("one text", vocabulary)
+    # Later texts need only its key, not its megabytes.
+    assert packing.token_ids("one text", vocabulary._replace(ranks=b"", whole="")).tolist() == first.tolist()
+
+
 def test_marks_in_a_text_are_one_token(spark):
     from tokenizers import Tokenizer
 
