@@ -58,6 +58,13 @@ def test_audit_equals_replays_on_the_rows_fetched_by_each_run(spark, revised):
         assert got.get(day, set()) == want, day
 
 
+def test_vintages_of_one_symbol_are_dealt_out_to_several_tasks(spark, revised):
+    series = vintages.vintages(vintages.known_versions(revised.where("symbol = 'AA'")), dt.date(2021, 3, 1), dt.date(2021, 12, 3))
+    tasks = series.select("vintage", F.spark_partition_id().alias("task")).groupBy("vintage").agg(F.collect_set("task").alias("tasks")).collect()
+    assert len(tasks) > vintages.TOGETHER and all(len(r.tasks) == 1 for r in tasks)
+    assert len({r.tasks[0] for r in tasks}) > 1
+
+
 def test_audit_of_bars_that_all_came_in_time_confirms_every_alert(spark, revised):
     universe = universe_of(spark, "AA", "BB")
     timely = equity.clean_bars(revised).withColumn("fetched_at", F.col("ts") + F.expr("INTERVAL 30 HOURS"))
