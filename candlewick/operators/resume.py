@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.operators.dealing import dealt
 from candlewick.operators.recurrence import Recurrence, linear_recurrences
 from candlewick.session import checkpoint_dir
 
@@ -109,16 +110,17 @@ def in_slices(bars: DataFrame, keys: Sequence[str], order: str, size: int = SLIC
     keys, cell = list(keys), [*keys, "slice"]
     checkpoint_dir(bars.sparkSession)
     bars = bars.select(*keys, order, "price", F.to_date(order).alias("day")).checkpoint()
+    total = bars.count()
     days = bars.groupBy(*keys, "day").agg(F.count("*").alias("n"))
     earlier = F.sum("n").over(Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
     offsets = days.select(*keys, "day", F.coalesce(earlier, F.lit(0)).alias("offset"))
     number = F.col("offset") + F.row_number().over(Window.partitionBy(*keys, "day").orderBy(order))
-    numbered = bars.join(offsets, [*keys, "day"]).select(*keys, order, "price", number.alias("no"))
+    numbered = dealt(bars, [*keys, "day"], total).join(offsets, [*keys, "day"]).select(*keys, order, "price", number.alias("no"))
     home = F.floor((F.col("no") - 1) / size)
     # The last bars of a slice also open the next one, to look back on.
     slices = F.when(F.pmod(F.col("no") - 1, F.lit(size)) >= size - LOOKBACK, F.array(home, home + 1)).otherwise(F.array(home))
     rows = numbered.withColumn("slice", F.explode(slices)).withColumns({"own": F.col("slice") == home, "start": F.lit(None).cast(start_type())})
-    sums = summed(rows, cell, order).where("own").drop("start").checkpoint()
+    sums = summed(dealt(rows, cell, total), cell, order).where("own").drop("start").checkpoint()
 
     fades = {f"gap_{n}": f"fade_{n}" for n in SPANS} | {"gain": "fade_rsi", "loss": "fade_rsi"}
     ended = F.max_by(F.struct(*fades, *dict.fromkeys(fades.values())), "no").alias("end")
@@ -137,4 +139,4 @@ def in_slices(bars: DataFrame, keys: Sequence[str], order: str, size: int = SLIC
     known = {"changes": F.coalesce(F.sum("n_changes").over(before), F.lit(0)), "ratio": F.last("ratio", ignorenulls=True).over(before)}
     known |= {name: F.col(f"{name}_in") for name in fades}
     starts = starts.select(*cell, F.struct(*(value.alias(name) for name, value in known.items())).alias("start"))
-    return finished(sums.join(starts, cell), cell, order).select(*keys, order, "price", *INDICATORS)
+    return finished(dealt(sums, cell, total).join(starts, cell), cell, order).select(*keys, order, "price", *INDICATORS)

@@ -8,6 +8,7 @@ from helpers import BAR_SCHEMA, trading_days
 from pyspark.sql import functions as F
 
 from candlewick import jobs
+from candlewick.operators import dealing
 from candlewick.operators.resume import INDICATORS, in_slices
 from candlewick.plans import equity as eqp
 from candlewick.plans import repair
@@ -40,6 +41,14 @@ def test_slices_of_long_series_equal_one_pass(spark):
         in_slices(bars, ["symbol"], "ts", 100)
 
 
+def test_slices_are_dealt_out_by_their_number_of_bars(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "BARS_PER_TASK", 100)
+    start = dt.datetime(2026, 12, 1)
+    bars = spark.createDataFrame([("busy", start + dt.timedelta(minutes=k), float(k % 7)) for k in range(3000)], "symbol string, ts timestamp, price double")
+    tasks = in_slices(bars, ["symbol"], "ts", 200).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 3000 and max(r["count"] for r in tasks) <= 1000
+
+
 def versions(rng, symbol, days, fetched_after):
     price, rows = 30.0, []
     for n, day in enumerate(days):
