@@ -5,9 +5,9 @@ similarity of at least 0.75.  The join is exact and never compares all pairs.
 Shingles are brought into one global order, frequent ones last.  Documents
 with equal sets form a class, which takes part once.  Linked classes share one
 of the first shingles of their ordered sets (their prefixes), are of similar
-size, and have enough left after the shared shingle.  How many shingles of
-their prefixes they share bounds what they can share in all; only pairs that
-may still be similar enough are compared on their texts.
+size, and have enough left after the first shingle that they share.  Near copies
+share dozens of shingles in a row; they are paired where such a row begins, not
+at every shingle of it.  Only these pairs are compared on their texts.
 
 A shingle that stands in the prefixes of many classes, as in large groups of
 edited copies, first pairs each class with a few others.  The classes that
@@ -23,7 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.buckets import PACKED, bucket_count, packed, unpacked
@@ -47,8 +47,10 @@ BLOCK = 4096
 SKETCH, SKETCHED = 16, 2048
 
 ENTRY = np.dtype([("key", "<u8"), ("set", "<i8"), ("size", "<u4"), ("place", "<u4")])
+#: An entry with a hash of the shingle before it.
+FOLLOWING = np.dtype([*ENTRY.descr, ("before", "<u4")])
 
-PAIR = np.dtype([("a", "<i8"), ("b", "<i8"), ("size_a", "<i8"), ("size_b", "<i8")])
+PAIR = np.dtype([("a", "<i8"), ("b", "<i8")])
 #: Slots for the rows whose texts are compared; a list of them stays small at any number of rows.
 ROW_SLOTS = 1 << 20
 
@@ -112,22 +114,24 @@ def _prefixes(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Iterator
         doc = np.repeat(np.arange(len(size)), size)
         place = np.arange(len(key)) - bounds[doc]
         kept = place <= size[doc] + (-SIMILAR * size[doc]) // 100
-        out = np.zeros(int(kept.sum()), ENTRY)
+        out = np.zeros(int(kept.sum()), FOLLOWING)
         out["key"], out["set"], out["size"], out["place"] = key[kept], sets[doc[kept]], size[doc[kept]], place[kept]
+        out["before"] = (mix(np.roll(key, 1)) >> np.uint64(32))[kept]
         yield out
 
 
-def _of_size(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether sets, ``a`` not larger than ``b``, are close enough in size."""
-    return 100 * a["size"].astype(np.int64) >= SIMILAR * b["size"].astype(np.int64)
+def _begins(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the shingle of these entries may be the first that two sets share, if they are similar enough.
 
+    The first one follows different shingles, and enough of both sets is left from there on.
+    """
+    size_a, size_b = a["size"].astype(np.int64), b["size"].astype(np.int64)
+    left = np.minimum(size_a - a["place"], size_b - b["place"])
+    return ((a["before"] != b["before"]) | (a["place"] == 0) | (b["place"] == 0)) & ((100 + SIMILAR) * left >= SIMILAR * (size_a + size_b))
 
-def _pairs(entries: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Candidate pairs of the classes in a bucket, and for shingles of many classes their entries.
 
-    Pairs come as (a, b, size_a, size_b, shared).  A class paired with itself
-    tells how many of its shingles have too many classes to pair them all.
-    """
+def _pairs(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Candidate pairs of the classes in a partition, and for shingles of many classes their entries."""
     entries = entries[np.lexsort((entries["set"], entries["size"], entries["key"]))]
     new = np.ones(len(entries), bool)
     new[1:] = (entries["key"][1:] != entries["key"][:-1]) | (entries["set"][1:] != entries["set"][:-1])
@@ -144,7 +148,7 @@ def _pairs(entries: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
         left = left[(left + step < end[left]) & (~long[left] | (step <= NEIGHBOURS))]
         if not len(left):
             break
-        fits = left[_of_size(entries[left], entries[left + step])]
+        fits = left[_begins(entries[left], entries[left + step])]
         out.append((fits, fits + step))
     own = np.flatnonzero(long)
     # The fewer rare shingles come before the shared one, the fewer edits a copy has, and the more others it resembles.
@@ -155,38 +159,21 @@ def _pairs(entries: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
         others = central[rank[central] > hub]
         hubs = central[np.searchsorted(own, first[others]) + hub]
         lower, upper = np.minimum(hubs, others), np.maximum(hubs, others)
-        fits = (upper - lower > NEIGHBOURS) & _of_size(entries[lower], entries[upper])
+        fits = (upper - lower > NEIGHBOURS) & _begins(entries[lower], entries[upper])
         out.append((lower[fits], upper[fits]))
-    a, b = (np.concatenate(side) for side in zip(*out, (own, own), strict=True))
-    pairs = np.zeros(len(a), PAIR)
-    pairs["a"], pairs["b"], pairs["size_a"], pairs["size_b"] = entries["set"][a], entries["set"][b], entries["size"][a], entries["size"][b]
-    pairs, shared = np.unique(pairs, return_counts=True)
-    return pa.record_batch([*(pa.array(pairs[name]) for name in PAIR.names), pa.array(shared)], [*PAIR.names, "shared"]), entries[long]
+    pairs = np.zeros(sum(len(a) for a, _ in out), PAIR)
+    if len(pairs):
+        a, b = (np.concatenate(side) for side in zip(*out, strict=True))
+        pairs["a"], pairs["b"] = np.minimum(entries["set"][a], entries["set"][b]), np.maximum(entries["set"][a], entries["set"][b])
+    return np.unique(pairs), entries[long][[*ENTRY.names]].astype(ENTRY)
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs as ``_pairs`` gives them; the entries of shingles of many classes packed (many)."""
-    pairs, many = _pairs(unpacked(batches, ENTRY))
-    yield pairs.append_column("many", pa.nulls(pairs.num_rows, pa.binary()))
+    """Pairs (a, b) as ``_pairs`` gives them; the entries of shingles of many classes packed (many)."""
+    pairs, many = _pairs(unpacked(batches, FOLLOWING))
+    yield pa.record_batch([pa.array(pairs["a"]), pa.array(pairs["b"]), pa.nulls(len(pairs), pa.binary())], ["a", "b", "many"])
     for group in (many[k : k + BLOCK] for k in range(0, len(many), BLOCK)):
-        yield pa.record_batch([*(pa.nulls(1, pa.int64()) for _ in range(5)), pa.array([group.tobytes()])], [*PAIR.names, "shared", "many"])
-
-
-def _enough(shared: F.Column) -> F.Column:
-    """Whether a pair that shares so many shingles of its prefixes may be similar enough.
-
-    Beyond the shorter-reaching prefix of the two, no more than the rest of
-    that set can be shared.
-    """
-    rest = F.ceil(F.greatest("size_a", "size_b") * SIMILAR / 100) - 1
-    return shared + rest >= F.ceil((F.col("size_a") + F.col("size_b")) * SIMILAR / (100 + SIMILAR) - 1e-6)
-
-
-def _worth_comparing(candidates: DataFrame) -> DataFrame:
-    """Pairs (a, b) that may be similar enough, given how many shingles of their prefixes they share."""
-    counted_pairs = candidates.where("many is null").groupBy("a", "b").agg(F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"), F.sum("shared").alias("shared"))
-    uncounted = counted_pairs.where("a = b").select("a", F.col("shared").alias("uncounted"))
-    return counted_pairs.where("a <> b").join(uncounted, "a", "left").where(_enough(F.col("shared") + F.coalesce("uncounted", F.lit(0)))).select("a", "b")
+        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([group.tobytes()])], ["a", "b", "many"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -221,16 +208,12 @@ def links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, rarity) -> Data
 
 
 def _reaching(entries: DataFrame) -> DataFrame:
-    """Add ``reach`` to (key, set, size, place): the largest set that may be similar to this one and share this shingle.
-
-    Of what comes before the shingle only other frequent ones can be shared.
-    """
-    before = F.row_number().over(Window.partitionBy("set").orderBy("place")) - 1
-    return entries.withColumn("reach", F.floor((before + F.col("size") - F.col("place")) * (100 + SIMILAR) / SIMILAR + 1e-6) - F.col("size"))
+    """Add ``reach`` to (key, set, size, place): the largest set that may be similar to this one if this is the first shingle they share."""
+    return entries.withColumn("reach", F.floor((F.col("size") - F.col("place")) * (100 + SIMILAR) / SIMILAR + 1e-6) - F.col("size"))
 
 
 def _across(entries: DataFrame) -> DataFrame:
-    """(a, b, size_a, size_b) for each shingle that two classes of different components share, if they may be similar.
+    """(a, b) for each shingle that two classes of different components share, if it may be the first one and they similar.
 
     Classes of a shingle are split by size, then into blocks.  Each pair of
     blocks is joined by itself, so no task holds all classes of a shingle.
@@ -254,7 +237,7 @@ def _across(entries: DataFrame) -> DataFrame:
         differ = " + ".join(f"bit_count(sketch_a.s{k} ^ sketch_b.s{k})" for k in range(SKETCH))
         fits = f"root_a <> root_b and (size_a < size_b or size_a = size_b and set_a < set_b) and size_b <= reach_a and size_a <= reach_b and 100 * size_a >= {SIMILAR} * size_b"
         fits += f" and {differ} <= size_a + size_b - 2 * ceil((size_a + size_b) * {SIMILAR} / {100 + SIMILAR} - 1e-6)"
-        return a.join(b, [*cell, "left", "right"]).where(fits).select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "size_a", "size_b")
+        return a.join(b, [*cell, "left", "right"]).where(fits).select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
 
     return joined(smaller.where("apart"), larger).unionByName(joined(smaller.where("not apart"), larger.where("apart")))
 
@@ -262,7 +245,7 @@ def _across(entries: DataFrame) -> DataFrame:
 def _unconnected(many: DataFrame, found: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs (a, b) worth comparing among classes that share frequent shingles and lie in different components so far.
 
-    Only frequent shingles are counted: pairs that share others were judged before.
+    Pairs whose first shared shingle is not frequent were judged before.
     ``known`` holds the ``sketch`` of each set, which rules out most pairs.
     """
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,7 +256,7 @@ def _unconnected(many: DataFrame, found: DataFrame, known: DataFrame) -> DataFra
 
     rows = many.select("many").mapInArrow(members, "key long, set long, size long, place long")
     rooted = _reaching(rows).join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
-    return _across(rooted.join(known, "set")).groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared")).where(_enough(F.col("shared"))).select("a", "b")
+    return _across(rooted.join(known, "set")).distinct()
 
 
 class Joined(NamedTuple):
@@ -302,9 +285,9 @@ def join(docs: DataFrame) -> Joined:
     rows = classes.select("set", "best.row")
     buckets = bucket_count(docs)
     prefixes = docs.select("text").mapInArrow(lambda batches: packed(_prefixes(batches, rarity.value), buckets), PACKED)
-    candidates = cut(prefixes.repartition("bucket").mapInArrow(_joined, "a long, b long, size_a long, size_b long, shared long, many binary"))
+    candidates = cut(prefixes.repartition("bucket").mapInArrow(_joined, "a long, b long, many binary"))
 
-    linked = links(_worth_comparing(candidates), rows, docs, rarity)
+    linked = links(candidates.where("many is null").select("a", "b").distinct(), rows, docs, rarity)
     roots = components(linked)
     many = candidates.where("many is not null")
     if not many.isEmpty():

@@ -9,8 +9,10 @@ from itertools import combinations
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from candlewick.llm import fingerprints, languages, licenses, mixing, near_duplicates, neighbours, packing, repeats, toxicity, urls
+from candlewick.llm.buckets import packed
 from candlewick.llm.suffixes import suffix_array
 from pyspark.sql import functions as F
 
@@ -82,6 +84,25 @@ def test_near_duplicates_match_brute_force(docs):
     assert sorted(kept) == sorted({root[doc] for doc in sets})
 
 
+def test_near_copies_meet_at_few_of_their_shared_shingles():
+    """One changed word makes five shingles of either text differ, so at most eleven rows of shared ones begin."""
+    own = sentence(random.Random(9), 400).split()
+    batch = pa.record_batch([pa.array([" ".join(own), " ".join([*own[:200], "changed", *own[201:]])])], ["text"])
+    entries = np.concatenate([*near_duplicates._prefixes([batch], np.zeros(1, np.uint8))])
+    tasks = [packed([entries[entries["key"] == key]], 1) for key in np.unique(entries["key"])]
+    found = [pair for task in tasks for part in near_duplicates._joined(task) for pair in zip(part["a"].to_pylist(), part["b"].to_pylist(), strict=True)]
+    assert len(set(found)) == 1 and len(found) <= 11
+
+
+def test_similar_sets_are_paired_at_their_first_shared_shingle():
+    rng = random.Random(10)
+    sets = [sorted(rng.sample(range(70), rng.randint(45, 68))) for _ in range(near_duplicates.ALL_PAIRS)]
+    rows = [(key, k, len(own), place, own[place - 1]) for k, own in enumerate(sets) for place, key in enumerate(own[: len(own) - -(-75 * len(own) // 100) + 1])]
+    pairs, many = near_duplicates._pairs(np.array(rows, near_duplicates.FOLLOWING))
+    similar = {(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len({*sets[a]} & {*sets[b]}) >= 75 * len({*sets[a]} | {*sets[b]})}
+    assert similar and similar <= {*pairs.tolist()} and not len(many)
+
+
 def test_pages_of_one_template_form_no_pairs(spark):
     """3000 pages of 100 shingles, of which the last 80 are the same everywhere."""
     pages = spark.range(3000).select(F.col("id").alias("set"), F.col("id").alias("root"), F.lit(100).cast("long").alias("size"), F.explode(F.sequence(F.lit(20).cast("long"), F.lit(25).cast("long"))).alias("place"))
